@@ -3,11 +3,12 @@ compare its rows with a Spark result as multisets."""
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = ["customer_feed", "purchase_feed", "car_listings", "task_runs", "sla_policy",
           "dataset_events", "subscriptions", "accounts", "user_roles", "role_grants",
@@ -18,65 +19,55 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def duckdb_rows(sql: str, folder: str) -> pd.DataFrame:
+def duckdb_result(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, cur.fetchall()
 
 
-def _norm_value(v):
+def _norm(v, digits: int):
     if v is None:
         return None
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, int):
+        return v
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
-    if isinstance(v, pd.Timestamp):
+        return float(f"{v:.{digits}g}")
+    if isinstance(v, decimal.Decimal):
+        return float(f"{float(v):.{digits}g}")
+    if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
-    if hasattr(v, "isoformat"):
-        return pd.Timestamp(v).isoformat()
-    if hasattr(v, "item") and getattr(v, "ndim", 1) == 0:
-        return _norm_value(v.item())
-    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, str)):
-        return tuple(_norm_value(x) for x in list(v))
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    if isinstance(v, bool):
-        return v
-    if isinstance(v, int):
-        return v
-    if hasattr(v, "__float__") and not isinstance(v, str):
-        return round(float(v), 6)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, digits) for x in v)
     return v
 
 
-def normalize(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    rows = []
-    for rec in pdf[columns].itertuples(index=False, name=None):
-        rows.append(tuple(_norm_value(v) for v in rec))
-    return sorted(rows, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
+def _key(row):
+    return tuple((x is None, type(x).__name__, str(x)) for x in row)
 
 
-def spark_rows(df) -> pd.DataFrame:
-    rows = df.collect()
-    return pd.DataFrame([r.asDict() for r in rows], columns=df.columns)
+def normalize(rows, digits: int = 12) -> list[tuple]:
+    return sorted((tuple(_norm(v, digits) for v in r) for r in rows), key=_key)
 
 
-def assert_same_rows(spark_df, sql: str, folder: str, float_tol: float = 1e-6):
-    got = spark_rows(spark_df)
-    want = duckdb_rows(sql, folder)
+def assert_same_rows(spark_df, sql: str, folder: str, digits: int = 12):
+    """The Spark rows equal the DuckDB rows as multisets, columns in order."""
+    names, want = duckdb_result(sql, folder)
     cols = list(spark_df.columns)
-    assert list(want.columns) == cols, (list(want.columns), cols)
-    g, w = normalize(got, cols), normalize(want, cols)
+    assert names == cols, (names, cols)
+    got = [tuple(r) for r in spark_df.collect()]
+    g, w = normalize(got, digits), normalize(want, digits)
     assert len(g) == len(w), (len(g), len(w))
     mismatches = [(a, b) for a, b in zip(g, w) if a != b]
     assert not mismatches, mismatches[:5]
