@@ -1,0 +1,42 @@
+"""Order-dependent steps over long keyed sequences, without a whole key in one task.
+
+A window partitioned by a key sends every row of that key to one task.  The
+helpers here split each key's sequence into buckets of the ordering column,
+work inside (key, bucket), and carry results across buckets through a small
+per-bucket table, so a key that holds a large share of all rows still spreads
+over many tasks.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+DEFAULT_BUCKET = 1 << 16
+
+
+def next_marked(df: DataFrame, keys: list[str], order: str, marked: str, out: str,
+                strict: bool = False, bucket_width: int = DEFAULT_BUCKET) -> DataFrame:
+    """Add ``out``: the smallest ``order`` value at or after each row (after it when
+    ``strict``) among rows of the same ``keys`` whose boolean ``marked`` is true.
+
+    ``order`` must be a whole number (an id or microseconds).  Inside each
+    bucket a backward running minimum finds the answer; rows whose bucket has
+    no later mark take the first mark of the nearest later bucket.
+    """
+    b = "_nm_bucket"
+    v = "_nm_value"
+    with_b = df.withColumns({
+        b: F.floor(F.col(order) / F.lit(bucket_width)),
+        v: F.when(F.col(marked), F.col(order)),
+    })
+    inside = (Window.partitionBy(*keys, b).orderBy(F.col(order).desc())
+              .rowsBetween(Window.unboundedPreceding, -1 if strict else Window.currentRow))
+    with_in = with_b.withColumn("_nm_in", F.min(v).over(inside))
+    firsts = with_b.groupBy(*keys, b).agg(F.min(v).alias("_nm_first"))
+    later = (Window.partitionBy(*keys).orderBy(F.col(b).desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    carry = firsts.withColumn("_nm_later", F.min("_nm_first").over(later)).drop("_nm_first")
+    return (with_in.join(carry, [*keys, b], "left")
+            .withColumn(out, F.coalesce("_nm_in", "_nm_later"))
+            .drop(b, v, "_nm_in", "_nm_later"))
