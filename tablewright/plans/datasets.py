@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.time import seconds_between
 from tablewright.operators.barrier import barrier_rounds
+from tablewright.plans.sqltext import CUSTOMERS_COMPLETE, PURCHASES_COMPLETE
 from tablewright.session import checkpoint_root
 from tablewright.sources.tables import read_table
 
@@ -136,3 +137,17 @@ DATASET_DEPENDENCY_EDGES_SQL = (
 UNPUBLISHED_SUBSCRIPTIONS_SQL = (
     "SELECT consumer, dataset FROM subscriptions s WHERE NOT EXISTS "
     "(SELECT 1 FROM dataset_events e WHERE e.dataset = s.dataset)")
+ALL_INPUTS_READY_STREAM_SQL = CONSUMER_TRIGGER_ROUNDS_SQL
+JOIN_REFRESH_ON_READY_SQL = _WALK + (
+    ", fired AS (SELECT w.rnd AS round, w.event_id FROM walk w WHERE w.fired "
+    "AND w.consumer = 'join_customer_purchases'), "
+    "vers AS (SELECT f.round, max(e.version) FILTER (WHERE e.dataset = "
+    "'file:///lake/shared/customers.csv') AS cv, max(e.version) FILTER (WHERE e.dataset = "
+    "'file:///lake/shared/purchases.csv') AS pv FROM fired f JOIN dataset_events e "
+    "ON e.event_id <= f.event_id GROUP BY f.round) "
+    "SELECT CAST(v.round AS BIGINT) AS round, v.cv AS customers_version, v.pv AS purchases_version, "
+    "c.name, c.email, c.country, p.product_name, p.price, p.quantity, "
+    "CAST(CAST(p.price AS DECIMAL(18,2)) * p.quantity AS DOUBLE) AS total_price FROM vers v "
+    f"JOIN (SELECT * FROM customer_feed WHERE {CUSTOMERS_COMPLETE}) c ON c.batch <= v.cv "
+    f"JOIN (SELECT * FROM purchase_feed WHERE {PURCHASES_COMPLETE}) p ON p.batch <= v.pv "
+    "AND p.customer_id = c.id")

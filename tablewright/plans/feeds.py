@@ -15,7 +15,8 @@ from tablewright.functions.missing import is_missing
 from tablewright.operators.cleaning import drop_columns, drop_incomplete, exact_line_total
 from tablewright.operators.grouping import group_count, sort_desc
 from tablewright.operators.joins import join_with_suffixes
-from tablewright.plans.sqltext import CUSTOMERS_COMPLETE, PURCHASES_COMPLETE
+from tablewright.plans.sqltext import (CUSTOMERS_COMPLETE, PURCHASES_COMPLETE, number_missing,
+                                     text_missing)
 from tablewright.session import run_folder
 from tablewright.sources.csv import read_csv_typed, write_csv
 from tablewright.sources.json_stage import read_json_stage, write_json_stage
@@ -267,3 +268,39 @@ COUNTRY_COUNTS_BY_VERSION_SQL = (
     "FROM (SELECT DISTINCT batch AS version FROM customer_feed) v "
     f"JOIN customer_feed c ON c.batch <= v.version WHERE {CUSTOMERS_COMPLETE} "
     "GROUP BY v.version, c.country")
+COUNTRY_COUNTS_SQL = (
+    f"SELECT country, count(*) AS count FROM customer_feed WHERE {CUSTOMERS_COMPLETE} "
+    "GROUP BY country")
+
+
+def _missing_counts_sql(table: str, columns: list[tuple[str, str]]) -> str:
+    parts = []
+    for name, kind in columns:
+        if kind == "text":
+            cond = text_missing(name)
+        elif kind == "number":
+            cond = number_missing(name)
+        else:
+            cond = f"{name} IS NULL"
+        parts.append(f"SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS rows, "
+                     f"count(*) FILTER (WHERE {name} IS NULL) AS nulls, "
+                     f"count(*) FILTER (WHERE {cond}) AS missing FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+MISSING_CELL_COUNTS_SQL = " UNION ALL ".join([
+    _missing_counts_sql("customer_feed", [("id", "other"), ("name", "text"), ("email", "text"),
+                                          ("ip_address", "text"), ("city", "text"),
+                                          ("country", "text"), ("batch", "other"),
+                                          ("loaded_at", "other")]),
+    _missing_counts_sql("purchase_feed", [("id", "other"), ("customer_id", "other"),
+                                          ("product_name", "text"), ("price", "number"),
+                                          ("quantity", "other"), ("batch", "other"),
+                                          ("loaded_at", "other")]),
+    _missing_counts_sql("car_listings", [("registration", "text"), ("car_make", "text"),
+                                         ("car_model", "text"), ("car_model_year", "number"),
+                                         ("color", "text"), ("mileage", "number"),
+                                         ("price", "number"), ("transmission", "text"),
+                                         ("fuel_type", "text"), ("condition", "text"),
+                                         ("location", "text"), ("listed_at", "other")]),
+])

@@ -231,3 +231,7 @@ WORKER_BUSY_BY_HOUR_SQL = (
     "SELECT worker, make_timestamp(h * 3600000000) AS hour_start, "
     "sum(least(e, (h + 1) * 3600000000) - greatest(s, h * 3600000000)) / 1e6 AS busy_s "
     "FROM hrs GROUP BY worker, h HAVING busy_s > 0")
+RUN_LOG_INGEST_SQL = (
+    "SELECT DISTINCT * FROM task_runs WHERE state IN ('success', 'failed', 'up_for_retry', "
+    "'skipped', 'upstream_failed', 'running') AND try_number >= 1 "
+    "AND (start_ts IS NULL OR end_ts IS NULL OR end_ts >= start_ts)")

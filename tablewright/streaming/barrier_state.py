@@ -1,0 +1,56 @@
+"""Per-consumer state function of the streaming barrier.
+
+It runs in Python workers, so the module is shipped by value with the job
+and needs nothing but pandas on the executors.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+from tablewright.functions.schema import schema_of
+
+FIRING_SCHEMA = schema_of(
+    "consumer STRING, round BIGINT, opened_event_id BIGINT, fired_event_id BIGINT, "
+    "fired_ts TIMESTAMP, datasets ARRAY<STRING>, versions ARRAY<STRING>")
+STATE_SCHEMA = schema_of(
+    "pending ARRAY<STRING>, rounds BIGINT, opened BIGINT, datasets ARRAY<STRING>, "
+    "versions ARRAY<STRING>")
+
+def advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Feed one consumer's new events through its barrier; yield its firings."""
+    consumer = key[0]
+    if state.exists:
+        pending_l, rounds, opened, ds_l, ver_l = state.get
+        pending = set(pending_l)
+        newest = {d: int(v) for d, v in zip(ds_l, ver_l)}
+    else:
+        pending, rounds, opened, newest = set(), 0, None, {}
+    frames = [b for b in batches if len(b)]
+    out = []
+    if frames:
+        events = pd.concat(frames).sort_values("event_id", kind="stable")
+        needed = int(events["needed"].iloc[0])
+        for eid, ds, ts, ver in zip(events["event_id"], events["dataset"], events["ts"],
+                                    events["version"]):
+            newest[ds] = max(newest.get(ds, int(ver)), int(ver))
+            if not pending:
+                opened = int(eid)
+            pending.add(ds)
+            if len(pending) == needed:
+                rounds += 1
+                names = sorted(newest)
+                out.append((consumer, rounds, opened, int(eid), ts, names,
+                            [str(newest[n]) for n in names]))
+                pending = set()
+    names = sorted(newest)
+    state.update((sorted(pending), rounds, opened, names, [str(newest[n]) for n in names]))
+    if out:
+        yield pd.DataFrame(out, columns=FIRING_SCHEMA.fieldNames())
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
