@@ -59,10 +59,14 @@ def column_profile(df: DataFrame, columns: list[str], position: str,
                     "empty_count"))
 
 
-def approx_distinct_text(df: DataFrame, columns: list[str], rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-empty texts per column (HyperLogLog++), one scan."""
-    aggs = [F.approx_count_distinct(F.when(F.col(c) != "", F.col(c)), rsd).alias(f"a{i}")
-            for i, c in enumerate(columns)]
+def approx_distinct_text(df: DataFrame, columns: list[str], lg_k: int = 14) -> DataFrame:
+    """Estimated distinct non-empty texts per column, in one scan.
+
+    Each column feeds a mergeable HLL sketch of 2^``lg_k`` slots (about 0.8%
+    error at the default); small columns are counted exactly.
+    """
+    aggs = [F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col(c) != "", F.col(c)), lg_k))
+            .alias(f"a{i}") for i, c in enumerate(columns)]
     wide = df.agg(*aggs)
     rows = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
                                         F.col(f"a{i}").cast("double").alias("approx_distinct"))

@@ -185,13 +185,17 @@ def country_counts_by_version(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_distinct_buyers_by_country(spark: SparkSession, source: str,
-                                      rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct buyers per country (HyperLogLog++, ``rsd`` relative error)."""
+                                      lg_k: int = 14) -> DataFrame:
+    """Estimated distinct buyers per country.
+
+    Uses mergeable HLL sketches (2^``lg_k`` slots, about 0.8% error at the
+    default), which count small groups exactly and combine map-side.
+    """
     customers = clean_customer_rows(spark, source)
     buyer_ids = clean_purchase_rows(spark, source).select(F.col("customer_id").alias("_cid"))
     buyers = customers.join(buyer_ids, customers.id == buyer_ids._cid, "left_semi")
     return buyers.groupBy("country").agg(
-        F.approx_count_distinct("id", rsd).cast("double").alias("buyers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_k)).cast("double").alias("buyers"))
 
 
 def json_stage_roundtrip(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:

@@ -48,9 +48,11 @@ def purchase_column_profile(spark: SparkSession, source: str, max_values: int =
     return column_profile(purchase_text(spark, source), PURCHASE_TEXT_COLUMNS, "_pos", max_values)
 
 
-def approx_column_profile(spark: SparkSession, source: str, rsd: float = 0.01) -> DataFrame:
+def approx_column_profile(spark: SparkSession, source: str, lg_k: int = 14) -> DataFrame:
     """Estimated distinct non-empty texts for each raw customer column."""
-    return approx_distinct_text(customer_text(spark, source), CUSTOMER_TEXT_COLUMNS, rsd)
+    feed = read_table(spark, source, "customer_feed")
+    text = feed.select(integer_text("id").alias("id"), *CUSTOMER_TEXT_COLUMNS[1:])
+    return approx_distinct_text(text, CUSTOMER_TEXT_COLUMNS, lg_k)
 
 
 def _profile_sql(table: str, text_exprs: list[tuple[str, str]]) -> str:
