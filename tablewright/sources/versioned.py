@@ -1,4 +1,5 @@
-"""Versioned snapshots: one ``version=N`` folder per published version.
+"""Versioned snapshots: one ``version=N`` folder per published version (Parquet
+by default, or headed CSV).
 
 Publishing writes only the versions being published (dynamic partition
 overwrite), so older versions stay untouched, and then appends one event per
@@ -19,27 +20,34 @@ EVENT_SCHEMA = schema_of(
     "dataset STRING, version BIGINT, path STRING, producer STRING, ts TIMESTAMP")
 
 
-def write_versions(df: DataFrame, root: str, version_col: str = "version") -> None:
-    """Write each version present in ``df`` to ``root/version=N`` as headed CSV.
+def write_versions(df: DataFrame, root: str, version_col: str = "version",
+                   fmt: str = "parquet") -> None:
+    """Write each version present in ``df`` to ``root/version=N``.
 
-    Only the folders of versions present in ``df`` are replaced.
+    Only the folders of versions present in ``df`` are replaced.  ``fmt`` is
+    ``parquet`` (typed and columnar, the default) or ``csv`` (headed text).
     """
-    (df.write.mode("overwrite").options(**CSV_OPTIONS).option("emptyValue", '""')
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(version_col).csv(root))
+    writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy(version_col))
+    if fmt == "csv":
+        writer.options(**CSV_OPTIONS).option("emptyValue", '""').csv(root)
+    else:
+        writer.parquet(root)
 
 
 def read_versions(spark: SparkSession, root: str, schema: StructType,
-                  version_col: str = "version") -> DataFrame:
+                  version_col: str = "version", fmt: str = "parquet") -> DataFrame:
     """All published versions of a snapshot root, with the version column."""
     full = StructType(schema.fields + schema_of(f"{version_col} BIGINT").fields)
-    return spark.read.schema(full).options(**CSV_OPTIONS).csv(root)
+    if fmt == "csv":
+        return spark.read.schema(full).options(**CSV_OPTIONS).csv(root)
+    return spark.read.schema(full).parquet(root)
 
 
 def read_version(spark: SparkSession, root: str, schema: StructType, version: int,
-                 version_col: str = "version") -> DataFrame:
+                 version_col: str = "version", fmt: str = "parquet") -> DataFrame:
     """One version of a snapshot root; other version folders are never read."""
-    return (read_versions(spark, root, schema, version_col)
+    return (read_versions(spark, root, schema, version_col, fmt)
             .where(F.col(version_col) == F.lit(version)).drop(version_col))
 
 

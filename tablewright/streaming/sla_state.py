@@ -1,0 +1,75 @@
+"""Per-task-instance state function of the streaming SLA report.
+
+It runs in Python workers, so the module is shipped by value with the job.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+from tablewright.functions.schema import schema_of
+
+MISS_SCHEMA = schema_of(
+    "dag_id STRING, task_id STRING, run_id STRING, scheduled_ts TIMESTAMP, sla_seconds BIGINT, "
+    "deadline_ts TIMESTAMP, end_ts TIMESTAMP, state STRING, reason STRING")
+STATE_SCHEMA = schema_of(
+    "resolved BOOLEAN, try_number BIGINT, attempt_id BIGINT, state STRING, end_us BIGINT, "
+    "deadline_us BIGINT, scheduled_us BIGINT, sla_seconds BIGINT")
+# Last-attempt states after which an on-time end settles the instance.
+SETTLED = {"success", "failed", "upstream_failed", "skipped"}
+# How long a settled instance is remembered after its deadline, so late copies stay silent.
+FORGET_AFTER_US = 3 * 24 * 3600 * 1_000_000
+
+
+def _ts(us):
+    return None if us is None else pd.Timestamp(int(us), unit="us", tz="UTC")
+
+
+def track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Follow one task instance's attempts; yield its miss at most once."""
+    dag_id, task_id, run_id = key
+    if state.hasTimedOut:
+        resolved, tn, aid, st, end_us, deadline_us, sched_us, sla = state.get
+        if resolved:
+            state.remove()
+            return
+        state.update((True, tn, aid, st, end_us, deadline_us, sched_us, sla))
+        state.setTimeoutTimestamp(int(deadline_us // 1000 + FORGET_AFTER_US // 1000))
+        yield pd.DataFrame([(dag_id, task_id, run_id, _ts(sched_us), sla, _ts(deadline_us),
+                             _ts(end_us), st, "unfinished at deadline")],
+                           columns=MISS_SCHEMA.fieldNames())
+        return
+    current = state.get if state.exists else None
+    for b in batches:
+        for row in b.itertuples(index=False):
+            cand = (int(row.try_number), int(row.attempt_id))
+            if current is None or cand > (current[1], current[2]):
+                end_us = None if pd.isna(row.end_ts) else int(pd.Timestamp(row.end_ts).value // 1000)
+                current = (bool(current[0]) if current else False, cand[0], cand[1],
+                           None if pd.isna(row.state) else row.state, end_us,
+                           int(row.deadline_us), int(row.scheduled_us), int(row.sla_seconds))
+    if current is None:
+        return
+    resolved, tn, aid, st, end_us, deadline_us, sched_us, sla = current
+    out = None
+    if not resolved:
+        if st == "skipped":
+            resolved = True
+        elif end_us is not None and end_us > deadline_us:
+            resolved = True
+            out = "finished after deadline"
+        elif end_us is not None and st in SETTLED:
+            resolved = True
+    state.update((resolved, tn, aid, st, end_us, deadline_us, sched_us, sla))
+    state.setTimeoutTimestamp(int(deadline_us // 1000 + (FORGET_AFTER_US // 1000 if resolved else 0)))
+    if out:
+        yield pd.DataFrame([(dag_id, task_id, run_id, _ts(sched_us), sla, _ts(deadline_us),
+                             _ts(end_us), st, out)], columns=MISS_SCHEMA.fieldNames())
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -72,3 +72,26 @@ def test_country_counts_stream_equals_batch(spark):
     folder = write_tables(spark, {"customer_feed": batches[0] + batches[1]})
     want = sorted(tuple(r) for r in feeds.country_counts(feeds.clean_customer_rows(spark, folder)).collect())
     assert got == want == [("Chad", 1), ("Peru", 2)]
+
+
+def test_stream_sla_misses_once_per_instance(spark):
+    from tablewright.streaming import sla
+    from tests.builders import attempt
+    work = tempfile.mkdtemp(prefix="tw-sla-")
+    policy = write_tables(spark, {"sla_policy": [("d", None, 10)]})
+    files = [
+        [attempt(1, task="late", end="2026-01-05 00:00:30", logged="2026-01-05 00:00:31"),
+         attempt(2, task="open", state="running", end=None, logged="2026-01-05 00:00:02"),
+         attempt(3, task="ok", end="2026-01-05 00:00:05", logged="2026-01-05 00:00:06")],
+        [attempt(1, task="late", end="2026-01-05 00:00:30", logged="2026-01-05 00:00:31"),
+         attempt(9, task="later", scheduled="2026-01-05 05:00:00", start="2026-01-05 05:00:01",
+                 end="2026-01-05 05:00:02", logged="2026-01-05 05:00:03")],
+        [attempt(10, task="later2", scheduled="2026-01-05 06:00:00", start="2026-01-05 06:00:01",
+                 end="2026-01-05 06:00:02", logged="2026-01-05 06:00:03")],
+    ]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, SCHEMAS["task_runs"]).write.parquet(f"{work}/in/f{i}")
+        run_to_end(sla.start_sla_misses(spark, f"{work}/in/*", policy, f"{work}/sink",
+                                        f"{work}/ck", delay="1 minute"))
+    got = sorted((r["task_id"], r["reason"]) for r in spark.read.parquet(f"{work}/sink").collect())
+    assert got == [("late", "finished after deadline"), ("open", "unfinished at deadline")]

@@ -83,3 +83,26 @@ def test_batch_audit_counts(spark):
     got = sorted(tuple(r) for r in feeds.batch_load_audit(spark, folder).collect())
     assert got == [("customers", 1, 2, 1, 1), ("customers", 2, 1, 1, 0),
                    ("purchases", 1, 2, 2, 0), ("purchases", 2, 1, 0, 1)]
+
+
+def test_one_version_reads_only_its_folder(spark):
+    from tablewright.plans import versions
+    from tablewright.sources import versioned
+    import tempfile
+    folder = write_tables(spark, {
+        "customer_feed": [customer(1, batch=1), customer(2, batch=2)],
+        "purchase_feed": [purchase(10, 1, batch=1), purchase(11, 2, batch=2), purchase(12, 1, batch=2)]})
+    out = tempfile.mkdtemp(prefix="tw-versions-")
+    both = versions.spread_over_versions(feeds.clean_customer_rows(spark, folder), F.col("batch"), [1, 2])
+    versioned.write_versions(both, f"{out}/c")
+    both = versions.spread_over_versions(feeds.clean_purchase_rows(spark, folder), F.col("batch"), [1, 2])
+    versioned.write_versions(both, f"{out}/p")
+    v1 = versions.join_one_version(spark, f"{out}/c", f"{out}/p", 1)
+    v1.createOrReplaceTempView("one_version")
+    plan = spark.sql("EXPLAIN SELECT * FROM one_version").first()[0]
+    assert "PartitionFilters: [isnotnull(version" in plan and "(version#" in plan
+    assert v1.count() == 1
+    assert versions.join_one_version(spark, f"{out}/c", f"{out}/p", 2).count() == 3
+    all_versions = versions.versioned_join_publish(spark, folder)
+    assert sorted((r["version"], r["total_price"]) for r in all_versions.collect()) == [
+        (1, 1.5), (2, 1.5), (2, 1.5), (2, 1.5)]
