@@ -39,7 +39,8 @@ def track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
             state.remove()
             return
         state.update((True, tn, aid, st, end_us, deadline_us, sched_us, sla))
-        state.setTimeoutTimestamp(int(deadline_us // 1000 + FORGET_AFTER_US // 1000))
+        state.setTimeoutTimestamp(int(max(deadline_us // 1000 + FORGET_AFTER_US // 1000,
+                                          state.getCurrentWatermarkMs() + 1)))
         yield pd.DataFrame([(dag_id, task_id, run_id, _ts(sched_us), sla, _ts(deadline_us),
                              _ts(end_us), st, "unfinished at deadline")],
                            columns=MISS_SCHEMA.fieldNames())
@@ -56,6 +57,7 @@ def track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
     if current is None:
         return
     resolved, tn, aid, st, end_us, deadline_us, sched_us, sla = current
+    watermark_ms = state.getCurrentWatermarkMs()
     out = None
     if not resolved:
         if st == "skipped":
@@ -65,8 +67,12 @@ def track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
             out = "finished after deadline"
         elif end_us is not None and st in SETTLED:
             resolved = True
+        elif deadline_us // 1000 <= watermark_ms:
+            resolved = True
+            out = "unfinished at deadline"
     state.update((resolved, tn, aid, st, end_us, deadline_us, sched_us, sla))
-    state.setTimeoutTimestamp(int(deadline_us // 1000 + (FORGET_AFTER_US // 1000 if resolved else 0)))
+    due_ms = deadline_us // 1000 + (FORGET_AFTER_US // 1000 if resolved else 0)
+    state.setTimeoutTimestamp(int(max(due_ms, watermark_ms + 1)))
     if out:
         yield pd.DataFrame([(dag_id, task_id, run_id, _ts(sched_us), sla, _ts(deadline_us),
                              _ts(end_us), st, out)], columns=MISS_SCHEMA.fieldNames())
