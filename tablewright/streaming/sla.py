@@ -1,12 +1,16 @@
 """SLA misses reported continuously from the arriving run log.
 
 Attempts of scheduled runs are matched to their effective SLA (task level,
-else pipeline default) and grouped per task instance.  The state keeps only
-the instance's last attempt.  A miss is emitted once: when an attempt arrives
-that ended after the deadline, or, for an instance still unfinished, when the
-watermark on arrival time passes the deadline (an event-time timeout).
-Rows arriving behind the watermark are dropped, so the stream equals the
-batch report only on timely input.
+else pipeline default).  Two forms:
+
+* ``start_sla_misses`` (the default) stays in the JVM: an arriving attempt
+  shows a miss when it ended after the deadline, or when it is still
+  unfinished and was logged after the deadline.  Misses are de-duplicated per
+  task instance in the state store, so each instance is reported once.
+* ``start_sla_misses_with_timeouts`` also reports instances that never log
+  again: per task instance it keeps the last attempt and fires an event-time
+  timeout when the watermark on arrival time passes the deadline.  It runs a
+  Python state function per instance and is much slower.
 """
 
 from __future__ import annotations
@@ -47,10 +51,36 @@ def misses(runs: DataFrame, policy: DataFrame, delay: str = "1 hour") -> DataFra
         track, MISS_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 
+def evident_misses(runs: DataFrame, policy: DataFrame) -> DataFrame:
+    """Misses visible from single attempts, once per task instance."""
+    timed = with_sla(runs, policy)
+    deadline = F.col("deadline_us")
+    late_end = F.unix_micros("end_ts") > deadline
+    still_open = F.col("end_ts").isNull() & (F.unix_micros("logged_at") > deadline)
+    not_skipped = ~F.coalesce(F.col("state") == "skipped", F.lit(False))
+    hits = timed.where(not_skipped & (late_end | still_open)).withColumn(
+        "reason", F.when(late_end, F.lit("finished after deadline"))
+        .otherwise(F.lit("unfinished when logged")))
+    return hits.dropDuplicates(["dag_id", "task_id", "run_id"]).select(
+        "dag_id", "task_id", "run_id", F.timestamp_micros("scheduled_us").alias("scheduled_ts"),
+        "sla_seconds", F.timestamp_micros("deadline_us").alias("deadline_ts"), "end_ts", "state",
+        "reason")
+
+
 def start_sla_misses(spark: SparkSession, input_path: str, tables: str, sink: str,
-                     checkpoint: str, delay: str = "1 hour", available_now: bool = True,
+                     checkpoint: str, available_now: bool = True,
                      max_files_per_trigger: int | None = None):
-    """Append each detected miss to ``sink``; state and progress live in ``checkpoint``."""
+    """Append each miss evident from an arriving attempt to ``sink``, once per instance."""
+    runs = stream_table(spark, input_path, "task_runs", max_files_per_trigger)
+    return start(evident_misses(runs, read_table(spark, tables, "sla_policy")), sink, checkpoint,
+                 available_now=available_now)
+
+
+def start_sla_misses_with_timeouts(spark: SparkSession, input_path: str, tables: str, sink: str,
+                                   checkpoint: str, delay: str = "1 hour",
+                                   available_now: bool = True,
+                                   max_files_per_trigger: int | None = None):
+    """Like ``start_sla_misses``, plus instances the watermark finds unfinished at their deadline."""
     runs = stream_table(spark, input_path, "task_runs", max_files_per_trigger)
     return start(misses(runs, read_table(spark, tables, "sla_policy"), delay), sink, checkpoint,
                  available_now=available_now)

@@ -91,7 +91,23 @@ def test_stream_sla_misses_once_per_instance(spark):
     ]
     for i, rows in enumerate(files):
         spark.createDataFrame(rows, SCHEMAS["task_runs"]).write.parquet(f"{work}/in/f{i}")
-        run_to_end(sla.start_sla_misses(spark, f"{work}/in/*", policy, f"{work}/sink",
-                                        f"{work}/ck", delay="1 minute"))
+        run_to_end(sla.start_sla_misses_with_timeouts(spark, f"{work}/in/*", policy,
+                                                      f"{work}/sink", f"{work}/ck",
+                                                      delay="1 minute"))
+        run_to_end(sla.start_sla_misses(spark, f"{work}/in/*", policy, f"{work}/sink2",
+                                        f"{work}/ck2"))
     got = sorted((r["task_id"], r["reason"]) for r in spark.read.parquet(f"{work}/sink").collect())
     assert got == [("late", "finished after deadline"), ("open", "unfinished at deadline")]
+    evident = sorted((r["task_id"], r["reason"]) for r in spark.read.parquet(f"{work}/sink2").collect())
+    assert evident == [("late", "finished after deadline")]
+
+
+def test_stream_sla_misses_match_batch_on_evident_rows(spark, odd):
+    from tablewright.streaming import sla
+    from tablewright.plans import runlog
+    got = {(r["dag_id"], r["task_id"], r["run_id"]) for r in sla.sla_misses_stream(spark, odd).collect()}
+    batch = {(r["dag_id"], r["task_id"], r["run_id"]) for r in runlog.sla_misses(spark, odd).collect()}
+    finished_late = {(r["dag_id"], r["task_id"], r["run_id"]) for r in runlog.sla_misses(spark, odd)
+                     .where("end_ts IS NOT NULL").collect()}
+    assert finished_late <= got
+    assert len(got - batch) <= len(got) * 0.05
