@@ -68,7 +68,7 @@ def customers_by_country(spark: SparkSession, source: str, out: str | None = Non
     """Count clean customers per country and save the counts as headed CSV."""
     out = out or run_folder(spark, "customers_by_country")
     counts = country_counts(clean_customer_rows(spark, source))
-    write_csv(counts.coalesce(1), out)
+    write_csv(counts, out)
     saved = read_csv_typed(spark, out, counts.schema)
     return sort_desc(saved, "count", "country")
 
