@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.missing import complete_rows, is_missing
+from tablewright.functions.missing import complete_rows
 
 
 def drop_incomplete(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -68,4 +68,4 @@ def table_transform(df: DataFrame, fn: Callable[[DataFrame], DataFrame]) -> Data
 
 
 __all__ = ["drop_incomplete", "cast_integers", "drop_columns", "exact_line_total",
-           "missing_flags", "table_transform", "is_missing"]
+           "missing_flags", "table_transform"]
