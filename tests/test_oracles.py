@@ -1,7 +1,6 @@
 """Each job against its DuckDB statement, on the small tables with nulls,
 repeated rows and repeated keys."""
 
-
 import pytest
 
 from tablewright.plans import access, cars, datasets, feeds, profiles, runlog, users, versions
