@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 
 # Documents are handled in groups of about this many bytes; a longer one is a group alone.
 GROUP_BYTES = 1 << 20
+# Results go back to Spark for about this many bytes of text at a time.
+BATCH_BYTES = 4 << 20
 
 
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -46,25 +48,28 @@ def binary_array(parts: list[bytes]) -> pa.Array:
     return pa.array(parts, pa.binary())
 
 
-def map_texts(docs: DataFrame, text: str, carry: list[str], added: StructType,
-              start: Callable[[], Callable[[pa.Array], list[pa.Array]]]) -> DataFrame:
+def map_texts(docs: DataFrame, texts: list[str], carry: list[str], added: StructType,
+              start: Callable[[], Callable[..., list[pa.Array]]]) -> DataFrame:
     """The ``carry`` columns of ``docs`` with the ``added`` ones computed from whole texts.
 
-    ``start`` runs once in each task and returns the function that turns a
-    column of texts into the added columns.  A carried column whose name is
-    added as well (in any case) is replaced, as ``withColumn`` does.
+    ``start`` runs once in each task and returns the function that turns the
+    columns named in ``texts`` into the added ones.  It gets a few megabytes of
+    rows at a time.  A carried column whose name is added as well (in any case)
+    is replaced, as ``withColumn`` does.
     """
     new = {f.name.lower() for f in added.fields}
     carry = [c for c in carry if c.lower() not in new]
     fields = [docs.schema[c] for c in carry]
-    source = docs.select(*[F.col(f"`{c}`") for c in carry], F.col(f"`{text}`").alias("text to map"))
+    source = docs.select(*[F.col(f"`{c}`") for c in carry],
+                         *[F.col(f"`{c}`").alias(f"mapped {i}") for i, c in enumerate(texts)])
+    names = carry + [f.name for f in added.fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
         for batch in batches:
-            if batch.num_rows:
-                columns = batch.columns[:-1] + compute(batch.column(batch.num_columns - 1))
+            for first, last in groups(text_buffers(batch.column(len(carry)))[1], BATCH_BYTES):
+                part = batch.slice(first, last - first)
+                columns = part.columns[:len(carry)] + compute(*part.columns[len(carry):])
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    names = carry + [f.name for f in added.fields]
     return source.mapInArrow(run, StructType(fields + added.fields))

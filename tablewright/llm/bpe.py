@@ -37,7 +37,7 @@ FRESH, IN_LETTERS, IN_NUMBERS, IN_OTHER, BLANK, IN_GAP, ONE_LEFT, TWO_LEFT = ran
 # Code points of white space.
 WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
                0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-CACHED_PIECES = 400_000
+CACHED_PIECES = 200_000
 SHORT_PIECE = 32
 BLOCK = 128
 NEVER = 1 << 60  # the rank of a pair that is no token
@@ -313,7 +313,7 @@ def encode_texts(docs: DataFrame, rank_file: str, text: str = "text",
     as an output is replaced.  ``rank_file`` is read where this function is called.
     """
     shared = docs.sparkSession.sparkContext.broadcast(load_ranks(rank_file))
-    return map_texts(docs, text, docs.columns if carry is None else carry, ENCODED,
+    return map_texts(docs, [text], docs.columns if carry is None else carry, ENCODED,
                      lambda: encoder(shared.value))
 
 
@@ -321,7 +321,7 @@ def decode_tokens(encoded: DataFrame, rank_file: str, token_ids: str = "token_id
                   carry: list[str] | None = None) -> DataFrame:
     """``encoded`` with ``decoded``, the bytes that its packed ``token_ids`` stand for; null gives none."""
     shared = encoded.sparkSession.sparkContext.broadcast(load_ranks(rank_file))
-    return map_texts(encoded, token_ids, encoded.columns if carry is None else carry, DECODED,
+    return map_texts(encoded, [token_ids], encoded.columns if carry is None else carry, DECODED,
                      lambda: decoder(shared.value))
 
 
