@@ -33,9 +33,12 @@ SHINGLE_WORDS = 4
 # Signatures are exchanged in buckets that each stand for about this much text.
 BUCKET_TEXT = 32 << 20
 # A cluster is compared in blocks of about so many classes and shingles.
-BLOCK_CLASSES = 1024
-BLOCK_SHINGLES = 2_000_000
-COLUMNS = 2048
+BLOCK_CLASSES = 4096
+BLOCK_SHINGLES = 4_000_000
+# Within a block, shingles of up to so many classes are counted pair by pair, others by matrix products.
+RARE = 12
+COLUMNS = 512
+STRIP = 512
 
 CLASS = StructType([StructField("n_shingles", LongType()), StructField("class_id", LongType())])
 
@@ -122,7 +125,7 @@ def signature_blocks(buckets: int, size: int, percent: int):
                     owners.append(ids[holder[new[holder]]])
                 marks, owners = np.concatenate(marks), np.concatenate(owners)
                 place = (marks % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(place, kind="stable")
+                order = np.lexsort((owners, place))  # a set's signatures side by side take less room
                 edges = np.searchsorted(place[order], np.arange(buckets + 1))
                 marks, owners = marks[order], owners[order]
                 rows = [(k, marks[i:j].tobytes(), owners[i:j].tobytes()) for k, (i, j) in enumerate(zip(edges[:-1], edges[1:])) if j > i]
@@ -149,6 +152,30 @@ def shared_signatures(table: pa.Table) -> pa.Table:
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
+def shared_counts(column: np.ndarray, of: np.ndarray, left: np.ndarray, right: np.ndarray, rows: int) -> np.ndarray:
+    """How many columns each ``left`` row shares with each ``right`` one; entries are ordered by column."""
+    across, down = np.full(rows, -1), np.full(rows, -1)
+    down[left], across[right] = np.arange(len(left)), np.arange(len(right))
+    common = np.zeros((len(left), len(right)), np.float32)
+    often = np.bincount(column)
+    rare = often[column] <= RARE
+    few, own = column[rare], of[rare]
+    for step in range(1, RARE):
+        same = np.flatnonzero(few[step:] == few[:-step])
+        for i, j in ((own[same], own[same + step]), (own[same + step], own[same])):
+            use = (down[i] >= 0) & (across[j] >= 0)
+            np.add.at(common, (down[i][use], across[j][use]), 1)
+    column, of = (np.cumsum(often > RARE) - 1)[column[~rare]], of[~rare]
+    for start in range(0, int((often > RARE).sum()), COLUMNS):
+        a, b = np.searchsorted(column, [start, start + COLUMNS])
+        part = np.zeros((rows, COLUMNS), np.float32)
+        part[of[a:b], column[a:b] - start] = 1
+        turned = np.ascontiguousarray(part[right].T)
+        for top in range(0, len(left), STRIP):
+            common[top:top + STRIP] += part[left[top:top + STRIP]] @ turned
+    return common
+
+
 def compare_block(percent: int, size: int):
     """Exact links within one block of a cluster, or between two."""
     def compare(table: pa.Table) -> pa.Table:
@@ -157,32 +184,32 @@ def compare_block(percent: int, size: int):
         expected, side, copies = (table[c].to_numpy() for c in ("class_id", "own_block", "copies"))
         rows = np.flatnonzero(ids == expected)  # others are texts of a repeated document id
         rows = rows[np.unique(ids[rows], return_index=True)[1]]
+        values = np.concatenate([values[:0], *[values[cuts[r]:cuts[r + 1]] for r in rows]])
         ids, side, copies, sizes = ids[rows], side[rows], copies[rows], np.diff(cuts)[rows]
-        values = np.concatenate([values[cuts[r]:cuts[r + 1]] for r in rows]) if len(rows) else values[:0]
         of = np.repeat(np.arange(len(rows)), sizes)
-        _, column, often = np.unique(values, return_inverse=True, return_counts=True)
-        shared = often > 1
-        column, of = (np.cumsum(shared) - 1)[column[shared[column]]], of[shared[column]]
-        common = np.zeros((len(rows), len(rows)), np.float32)
-        order = np.argsort(column, kind="stable")
-        column, of = column[order], of[order]
-        for start in range(0, int(shared.sum()), COLUMNS):
-            a, b = np.searchsorted(column, [start, start + COLUMNS])
-            part = np.zeros((len(rows), COLUMNS), np.float32)
-            part[of[a:b], column[a:b] - start] = 1
-            common += part @ part.T
-        common = common.astype(np.int64)
-        linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
-        np.fill_diagonal(linked, False)
-        if table["first"][0].as_py() != table["second"][0].as_py():  # blocks are compared with themselves apart
-            linked &= side[:, None] != side
-        root = np.arange(len(rows))
-        while len(rows):
-            nearest = np.minimum(root, np.where(linked, root, len(rows)).min(1))
-            if (nearest == root).all():
-                break
-            root = nearest
-        return pa.table({"class_id": ids, "root": ids[root], "links": linked @ copies})
+        order = np.argsort(values, kind="stable")
+        values, of = values[order], of[order]
+        column = np.cumsum(np.concatenate([[False], values[1:] != values[:-1]])[:len(values)])
+        first, second = table["first"][0].as_py(), table["second"][0].as_py()
+        left, right = np.flatnonzero(side == first), np.flatnonzero(side == second)
+        common = shared_counts(column, of, left, right, len(rows))
+        linked, links = np.zeros(common.shape, bool), np.zeros(len(rows), np.int64)
+        for top in range(0, len(left), STRIP):
+            part, own = common[top:top + STRIP].astype(np.int64), left[top:top + STRIP]
+            near = 100 * part >= percent * (sizes[own][:, None] + sizes[right] - part)
+            near &= own[:, None] != right
+            linked[top:top + STRIP] = near
+            links[own] += near @ copies[right]
+            if first != second:
+                links[right] += copies[own] @ near
+        root, before = np.arange(len(rows)), None
+        while len(left) and len(right) and (before is None or (root != before).any()):
+            before = root.copy()
+            for top in range(0, len(left), STRIP):
+                near, own = linked[top:top + STRIP], left[top:top + STRIP]
+                root[own] = np.minimum(root[own], np.where(near, root[right], len(rows)).min(1))
+                root[right] = np.minimum(root[right], np.where(near, root[own][:, None], len(rows)).min(0))
+        return pa.table({"class_id": ids, "root": ids[root], "links": links})
     return compare
 
 
