@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from tablewright.llm.arrow_text import BATCH_BYTES, groups, map_texts, text_buffers
 from tablewright.llm.components import components
@@ -40,6 +40,7 @@ RARE = 12
 COLUMNS = 512
 STRIP = 512
 
+SHINGLES = StructType([StructField("own_class", LongType()), StructField("shingles", BinaryType())])
 CLASS = StructType([StructField("n_shingles", LongType()), StructField("class_id", LongType())])
 
 
@@ -152,6 +153,16 @@ def shared_signatures(table: pa.Table) -> pa.Table:
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
+def pack_sets(size: int):
+    """A function from texts to their classes and packed shingle sets."""
+    hasher = WordHasher()
+
+    def run(column: pa.Array) -> list[pa.Array]:
+        values, cuts, ids = shingle_sets(*text_buffers(column), size, hasher)
+        return [pa.array(ids), pa.array([values[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())]
+    return run
+
+
 def shared_counts(column: np.ndarray, of: np.ndarray, left: np.ndarray, right: np.ndarray, rows: int) -> np.ndarray:
     """How many columns each ``left`` row shares with each ``right`` one; entries are ordered by column."""
     across, down = np.full(rows, -1), np.full(rows, -1)
@@ -176,16 +187,14 @@ def shared_counts(column: np.ndarray, of: np.ndarray, left: np.ndarray, right: n
     return common
 
 
-def compare_block(percent: int, size: int):
+def compare_block(percent: int):
     """Exact links within one block of a cluster, or between two."""
     def compare(table: pa.Table) -> pa.Table:
-        data, offsets = text_buffers(table["text"].combine_chunks())
-        values, cuts, ids = shingle_sets(data, offsets, size, WordHasher())
-        expected, side, copies = (table[c].to_numpy() for c in ("class_id", "own_block", "copies"))
-        rows = np.flatnonzero(ids == expected)  # others are texts of a repeated document id
-        rows = rows[np.unique(ids[rows], return_index=True)[1]]
-        values = np.concatenate([values[:0], *[values[cuts[r]:cuts[r + 1]] for r in rows]])
-        ids, side, copies, sizes = ids[rows], side[rows], copies[rows], np.diff(cuts)[rows]
+        table = table.take(np.unique(table["class_id"].to_numpy(), return_index=True)[1])
+        ids, side, copies = (table[c].to_numpy() for c in ("class_id", "own_block", "copies"))
+        sets = [np.frombuffer(x.as_py(), np.uint64) for x in table["shingles"]]
+        values, sizes = np.concatenate(sets), np.array([len(x) for x in sets])
+        rows = ids
         of = np.repeat(np.arange(len(rows)), sizes)
         order = np.argsort(values, kind="stable")
         values, of = values[order], of[order]
@@ -253,12 +262,14 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         F.ceil(F.greatest(F.count("*") / BLOCK_CLASSES, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int")
     placed = (inside.join(blocks, F.col("root") == F.col("cluster")).select("cluster", "class_id", "first_key", "copies", "blocks", own.alias("own_block")))
-    texts = (docs.join(placed, F.col("key").eqNullSafe(F.col("first_key")))
+    texts = docs.join(placed, F.col("key").eqNullSafe(F.col("first_key")))
+    sets = map_texts(texts, ["text"], placed.columns, SHINGLES, lambda: pack_sets(shingle_words))
+    sets = (sets.where("class_id = own_class")  # others are texts of a repeated document id
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("cluster", F.least("own_block", "other").alias("first"), F.greatest("own_block", "other").alias("second"),
-                     "own_block", "class_id", "copies", "text"))
-    compared = (texts.groupBy("cluster", "first", "second")
-                .applyInArrow(compare_block(percent, shingle_words), "class_id long, root long, links long").checkpoint())
+                     "own_block", "class_id", "copies", "shingles"))
+    compared = (sets.groupBy("cluster", "first", "second")
+                .applyInArrow(compare_block(percent), "class_id long, root long, links long").checkpoint())
 
     joined = components(compared.select(F.col("class_id").alias("a"), F.col("root").alias("b")))
     roots = joined.join(classes, F.col("node") == F.col("class_id")).groupBy(F.col("root").alias("top")).agg(F.min("first_key").alias("least_key"))
