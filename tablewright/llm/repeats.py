@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.arrow_text import BATCH_BYTES, groups, text_buffers
 
-BUCKET_TEXT = 32 << 20
+BUCKET_TEXT = 128 << 20
 PACKED = "bucket long, keys binary, rows binary, places binary, again binary, doc_rank binary, doc_print binary"
 FOUND = "doc_rank long, doc_print long, places binary"
 # Rows without an id come after all others.
@@ -41,6 +41,17 @@ def bucket_count(docs: DataFrame) -> int:
     return max(8, math.ceil(amount / BUCKET_TEXT))
 
 
+def squeeze(numbers: np.ndarray) -> bytes:
+    """Slowly growing 32-bit numbers as their steps, byte by byte, which the exchange compresses well."""
+    steps = np.diff(numbers.astype(np.uint32), prepend=np.uint32(0))
+    return steps.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def expand(packed: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+    return np.cumsum(steps, dtype=np.uint32)
+
+
 def pack(keys: np.ndarray, rows: np.ndarray, places: np.ndarray, ranks: np.ndarray, prints: np.ndarray,
          buckets: int) -> Iterator[tuple]:
     """Rows of ``PACKED`` for the places of one batch; ``rows`` are indexes of ``ranks`` and ``prints``."""
@@ -62,7 +73,7 @@ def pack(keys: np.ndarray, rows: np.ndarray, places: np.ndarray, ranks: np.ndarr
     edges = np.concatenate([[0], np.flatnonzero(np.diff(bucket)) + 1, [len(bucket)]]) if len(bucket) else [0]
     for a, b in zip(edges[:-1], edges[1:]):
         own, index = np.unique(rows[a:b], return_inverse=True)
-        yield (int(bucket[a]), keys[a:b].tobytes() if bucket[a] >= 0 else b"", index.astype(np.uint32).tobytes(), places[a:b].tobytes(),
+        yield (int(bucket[a]), keys[a:b].tobytes() if bucket[a] >= 0 else b"", squeeze(index), squeeze(places[a:b]),
                again[a:b].tobytes(), ranks[own].tobytes(), prints[own].tobytes())
 
 
@@ -74,9 +85,9 @@ def compare_bucket(only_later: bool) -> Callable[[pa.Table], pa.Table]:
 
         ranks, prints = column("doc_rank", np.int64), column("doc_print", np.int64)
         shift = np.cumsum([0] + [len(r) for r in ranks[:-1]])
-        rows = np.concatenate([r.astype(np.int64) + s for r, s in zip(column("rows", np.uint32), shift)])
+        rows = np.concatenate([r.astype(np.int64) + s for r, s in zip((expand(x.as_py()) for x in table["rows"]), shift)])
         ranks, prints = np.concatenate(ranks), np.concatenate(prints)
-        places = np.concatenate(column("places", np.uint32))
+        places = np.concatenate([expand(x.as_py()) for x in table["places"]])
         if table["bucket"][0].as_py() >= 0:
             keys, again = np.concatenate(column("keys", np.uint64)), np.concatenate(column("again", bool))
             order = np.argsort(keys, kind="stable")
