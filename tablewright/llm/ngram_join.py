@@ -85,7 +85,7 @@ def signatures(values: np.ndarray, cuts: np.ndarray, percent: int) -> tuple[np.n
         band = bands + up
         most = limits[np.minimum(band + 1, len(limits) - 2)] - 1
         differences = 2 * most * (100 - percent) // (100 + percent)
-        spare = (differences >= 8).astype(np.int64)
+        spare = np.where(differences >= 8, 2 + differences // 40, 0)
         parts = 3 * (differences // 2 + 1 + spare) * (sizes > 0)
         parts[(differences == 0) & (sizes > 0)] = 3
         base = np.concatenate([[0], np.cumsum(parts)])
