@@ -113,7 +113,7 @@ def sorted_runs(buckets: int):
         for batch in batches:
             data, offsets = text_buffers(batch.column(2))
             ranks, prints = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            for top, bottom in groups(offsets, BATCH_BYTES):
+            for top, bottom in groups(offsets, BATCH_BYTES // 2):
                 found: dict[int, list] = {}
                 for a, b in groups(offsets[top:bottom + 1]):
                     a, b = a + top, b + top
@@ -138,7 +138,7 @@ def sorted_runs(buckets: int):
                         parts.append(suffix[shared:])
                         lengths.append((shared, len(suffix) - shared))
                         before = suffix
-                    rows.append((bucket, b"".join(parts), np.array(lengths, np.uint16).T.tobytes(),
+                    rows.append((bucket, pa.compress(b"".join(parts), "zstd", asbytes=True), np.array(lengths, np.uint16).T.tobytes(),
                                  np.array([e[1:] for e in entries], np.int64).T.tobytes()))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if i == 0 else pa.binary()) for i, c in enumerate(zip(*rows))],
@@ -149,6 +149,7 @@ def sorted_runs(buckets: int):
 def unpack_run(suffixes: bytes, lengths: bytes, start: int) -> Iterator[tuple[bytes, int, int]]:
     before, at = b"", 0
     shared, own = np.frombuffer(lengths, np.uint16).reshape(2, -1).tolist()
+    suffixes = pa.decompress(suffixes, sum(own), "zstd", asbytes=True)
     for number, (known, size) in enumerate(zip(shared, own), start):
         before = before[:known] + suffixes[at:at + size]
         at += size
