@@ -22,9 +22,11 @@ def drop_incomplete(df: DataFrame, columns: list[str] | None = None) -> DataFram
 def cast_integers(df: DataFrame, columns: list[str]) -> DataFrame:
     """Cast number columns to 64-bit integers, truncating toward zero.
 
-    Values go through double first, so text such as '1987.0' casts too.
+    Values go through double first, so text such as '1987.0' casts too.  A number
+    beyond 64 bits becomes the nearest limit, so that range checks can count it.
     """
-    return df.withColumns({c: F.col(c).cast("double").cast("long") for c in columns})
+    limit = F.lit(float(2 ** 63 - 1024))
+    return df.withColumns({c: F.greatest(-limit, F.least(limit, F.col(c).cast("double"))).cast("long") for c in columns})
 
 
 def drop_columns(df: DataFrame, columns: list[str]) -> DataFrame:

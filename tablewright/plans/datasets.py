@@ -82,7 +82,7 @@ def dataset_dependency_edges(spark: SparkSession, source: str) -> DataFrame:
 
 def unpublished_subscriptions(spark: SparkSession, source: str) -> DataFrame:
     """Subscriptions to datasets that no event has ever announced."""
-    events = read_table(spark, source, "dataset_events").select("dataset")
+    events = read_table(spark, source, "dataset_events").select("dataset").distinct()
     return read_table(spark, source, "subscriptions").join(events, "dataset", "left_anti").select(
         "consumer", "dataset")
 

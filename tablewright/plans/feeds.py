@@ -192,7 +192,7 @@ def approx_distinct_buyers_by_country(spark: SparkSession, source: str,
     default), which count small groups exactly and combine map-side.
     """
     customers = clean_customer_rows(spark, source)
-    buyer_ids = clean_purchase_rows(spark, source).select(F.col("customer_id").alias("_cid"))
+    buyer_ids = clean_purchase_rows(spark, source).select(F.col("customer_id").alias("_cid")).distinct()
     buyers = customers.join(buyer_ids, customers.id == buyer_ids._cid, "left_semi")
     return buyers.groupBy("country").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_k)).cast("double").alias("buyers"))

@@ -34,18 +34,16 @@ def spread_over_versions(df: DataFrame, first_version, versions: list[int]) -> D
     return df.withColumn("version", F.explode(F.filter(listed, lambda v: v >= first_version)))
 
 
-def publish(df: DataFrame, root: str, mirror: str | None, dataset: str, events_root: str,
-            producer: str) -> None:
-    """Write every version in ``df``, mirror it, and record one event per version."""
+def publish(df: DataFrame, versions: list[int], root: str, mirror: str | None, dataset: str,
+            events_root: str, producer: str) -> None:
+    """Write ``versions`` of ``df``, mirror just those, and record one event for each and location."""
+    spark = df.sparkSession
     versioned.write_versions(df, root)
-    written = versioned.read_versions(df.sparkSession, root,
-                                      df.drop("version").schema)
     if mirror:
-        versioned.write_versions(written, mirror)
-    events = versioned.version_events(written, dataset, root, producer)
-    if mirror:
-        events = events.unionByName(versioned.version_events(written, dataset, mirror, producer))
-    versioned.append_events(events, events_root)
+        written = versioned.read_versions(spark, root, df.drop("version").schema)
+        versioned.write_versions(written.where(F.col("version").isin(versions)), mirror)
+    roots = [root, mirror] if mirror else [root]
+    versioned.append_events(versioned.version_events(spark, versions, dataset, roots, producer), events_root)
 
 
 def versioned_purchase_publish(spark: SparkSession, source: str, out: str | None = None,
@@ -61,7 +59,7 @@ def versioned_purchase_publish(spark: SparkSession, source: str, out: str | None
     feed = read_table(spark, source, "purchase_feed")
     versions = feed_versions(feed)
     snapshots = spread_over_versions(clean_purchase_rows(spark, source), F.col("batch"), versions)
-    publish(snapshots, f"{out}/snapshots", mirror, PURCHASES_DATASET, f"{out}/dataset_events",
+    publish(snapshots, versions, f"{out}/snapshots", mirror, PURCHASES_DATASET, f"{out}/dataset_events",
             "versioned_purchase_publish")
     back = versioned.read_versions(spark, f"{out}/snapshots", SCHEMAS["purchase_feed"])
     return back.select("version", *SCHEMAS["purchase_feed"].fieldNames())
@@ -93,7 +91,7 @@ def versioned_join_publish(spark: SparkSession, source: str, out: str | None = N
                                      clean_purchase_rows(spark, source), keep=["batch_x", "batch_y"])
     per_version = spread_over_versions(joined, F.greatest("batch_x", "batch_y"), versions).drop(
         "batch_x", "batch_y")
-    publish(per_version, f"{out}/joined", None, JOINED_DATASET, f"{out}/dataset_events",
+    publish(per_version, versions, f"{out}/joined", None, JOINED_DATASET, f"{out}/dataset_events",
             "versioned_join_publish")
     back = versioned.read_versions(spark, f"{out}/joined", per_version.drop("version").schema)
     return back.select("version", *JOINED_COLUMNS)

@@ -23,13 +23,17 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIMESTAMP_FORMAT,
+    # Cells may hold line breaks, so a file is read by one task; writers keep files small.
+    "multiLine": "true",
 }
+ROWS_PER_FILE = 1_000_000
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite",
               partition_by: list[str] | None = None) -> None:
     """Write ``df`` as headed CSV part files, with no index column."""
     writer = df.write.mode(mode).options(**CSV_OPTIONS).option("emptyValue", '""')
+    writer = writer.option("maxRecordsPerFile", ROWS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

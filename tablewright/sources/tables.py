@@ -59,7 +59,15 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``root`` with its declared schema."""
+    """Read table ``name`` from ``root`` with its declared schema.
+
+    A declared column that the files lack is an error; Parquet would otherwise
+    fill it with nulls, and cleaning would then drop every row.
+    """
+    stored = {c.lower() for c in spark.read.parquet(table_path(root, name)).columns}
+    absent = [c for c in SCHEMAS[name].fieldNames() if c.lower() not in stored]
+    if absent:
+        raise ValueError(f"table {name} lacks the columns {', '.join(absent)}")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 

@@ -15,9 +15,10 @@ from pyspark.sql.types import StructType
 
 from tablewright.functions.schema import schema_of
 from tablewright.sources.csv import CSV_OPTIONS, write_csv
+from tablewright.sources.tables import SCHEMAS
 
-EVENT_SCHEMA = schema_of(
-    "dataset STRING, version BIGINT, path STRING, producer STRING, ts TIMESTAMP")
+# Published versions are announced in the table that waiting consumers read.
+EVENT_SCHEMA = SCHEMAS["dataset_events"]
 
 
 def write_versions(df: DataFrame, root: str, version_col: str = "version",
@@ -51,15 +52,16 @@ def read_version(spark: SparkSession, root: str, schema: StructType, version: in
             .where(F.col(version_col) == F.lit(version)).drop(version_col))
 
 
-def version_events(published: DataFrame, dataset: str, root: str,
+def version_events(spark: SparkSession, versions: list[int], dataset: str, roots: list[str],
                    producer: str, version_col: str = "version") -> DataFrame:
-    """One event row per version in ``published``, naming its real folder."""
-    return (published.select(F.col(version_col).alias("version")).distinct()
-            .select(F.lit(dataset).alias("dataset"), "version",
-                    F.concat(F.lit(root.rstrip("/") + f"/{version_col}="),
-                             F.col("version").cast("string")).alias("path"),
-                    F.lit(producer).alias("producer"),
-                    F.current_timestamp().alias("ts")))
+    """One event per version and location in ``roots``, also for a version without rows."""
+    places = F.array(*[F.struct(F.lit(v).cast("long").alias("version"),
+                                F.lit(f"{root.rstrip('/')}/{version_col}={v}").alias("path"))
+                       for v in versions for root in roots])
+    return (spark.range(1).select(F.posexplode(places).alias("place", "event"))
+            .select((F.unix_micros(F.current_timestamp()) * 1000 + F.col("place")).alias("event_id"),
+                    F.lit(dataset).alias("dataset"), "event.version", "event.path",
+                    F.lit(producer).alias("producer_dag"), F.current_timestamp().alias("ts")))
 
 
 def append_events(events: DataFrame, events_root: str) -> None:

@@ -15,11 +15,15 @@ else pipeline default).  Two forms:
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tablewright.functions.time import plus_seconds
+from tablewright.operators.tasklog import DEFAULT_AS_OF
+from tablewright.plans.runlog import sla_misses
 from tablewright.session import run_folder
 from tablewright.sources.tables import read_table, stream_glob, stream_table
 from tablewright.streaming.runner import run_to_end, start
@@ -86,9 +90,19 @@ def start_sla_misses_with_timeouts(spark: SparkSession, input_path: str, tables:
                  available_now=available_now)
 
 
-def sla_misses_stream(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Stream the run log through the SLA tracker; return the misses found."""
+def unfinished_misses(spark: SparkSession, source: str, reported: DataFrame, as_of: datetime) -> DataFrame:
+    """Misses at ``as_of`` that no arriving attempt has shown: tasks that have not finished."""
+    keys = ["dag_id", "task_id", "run_id"]
+    return (sla_misses(spark, source, as_of).join(reported.select(*keys).distinct(), keys, "left_anti")
+            .withColumn("reason", F.lit("unfinished at deadline")).select(*MISS_SCHEMA.fieldNames()))
+
+
+def sla_misses_stream(spark: SparkSession, source: str, out: str | None = None,
+                      as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Report misses as attempts arrive, then those of tasks still unfinished at ``as_of``, each once."""
     out = out or run_folder(spark, "sla_misses_stream")
     run_to_end(start_sla_misses(spark, stream_glob(source, "task_runs"), source, f"{out}/misses",
                                 f"{out}/checkpoint"))
-    return spark.read.schema(MISS_SCHEMA).parquet(f"{out}/misses")
+    reported = spark.read.schema(MISS_SCHEMA).parquet(f"{out}/misses")
+    unfinished_misses(spark, source, reported, as_of).write.mode("overwrite").parquet(f"{out}/unfinished")
+    return reported.unionByName(spark.read.schema(MISS_SCHEMA).parquet(f"{out}/unfinished"))

@@ -2,6 +2,8 @@
 
 import tempfile
 
+import pytest
+
 from tablewright.operators.barrier import barrier_rounds
 from tablewright.plans import feeds
 from tablewright.session import checkpoint_root
@@ -102,12 +104,11 @@ def test_stream_sla_misses_once_per_instance(spark):
     assert evident == [("late", "finished after deadline")]
 
 
-def test_stream_sla_misses_match_batch_on_evident_rows(spark, odd):
+@pytest.mark.parametrize("name", ["sf001", "odd"])
+def test_stream_sla_misses_equal_the_batch_report(spark, request, name):
     from tablewright.streaming import sla
     from tablewright.plans import runlog
-    got = {(r["dag_id"], r["task_id"], r["run_id"]) for r in sla.sla_misses_stream(spark, odd).collect()}
-    batch = {(r["dag_id"], r["task_id"], r["run_id"]) for r in runlog.sla_misses(spark, odd).collect()}
-    finished_late = {(r["dag_id"], r["task_id"], r["run_id"]) for r in runlog.sla_misses(spark, odd)
-                     .where("end_ts IS NOT NULL").collect()}
-    assert finished_late <= got
-    assert len(got - batch) <= len(got) * 0.05
+    source = request.getfixturevalue(name)
+    keys = ["dag_id", "task_id", "run_id"]
+    got = sorted(tuple(r) for r in sla.sla_misses_stream(spark, source).select(*keys).collect())
+    assert got == sorted(tuple(r) for r in runlog.sla_misses(spark, source).select(*keys).collect())
