@@ -8,7 +8,10 @@ and similar sets share one.  Sets are compared in bands of nearly equal size,
 because k grows with r.
 
 Documents with equal sets are one class.  Classes that share signatures form
-clusters, and each cluster's members are compared exactly, in blocks.
+clusters, and each cluster's members are compared exactly, in blocks.  A class
+stands in the clusters of its own band and in those of the next, where it meets
+larger partners.  Clusters never run on from band to band, so chance matches do
+not chain sets of very different sizes.
 """
 
 from __future__ import annotations
@@ -31,10 +34,10 @@ from tablewright.session import checkpoint_root
 PERCENT = 85
 SHINGLE_WORDS = 4
 # Signatures are exchanged in buckets that each stand for about this much text.
-BUCKET_TEXT = 32 << 20
+BUCKET_TEXT = 8 << 20
 # A cluster is compared in blocks of about so many classes and shingles.
 BLOCK_CLASSES = 4096
-BLOCK_SHINGLES = 4_000_000
+BLOCK_SHINGLES = 3_000_000
 # Within a block, shingles of up to so many classes are counted pair by pair, others by matrix products.
 RARE = 12
 COLUMNS = 512
@@ -46,7 +49,7 @@ CLASS = StructType([StructField("n_shingles", LongType()), StructField("class_id
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int,
                  hasher: WordHasher) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of all texts, in order of text and hash; cuts between texts; a number for each whole set."""
+    """Distinct shingles of all texts, in order of text and hash; cuts between texts; an even number for each whole set."""
     data = LOWER[data]
     starts, ends, first = find_words(data, offsets, NOT_SPACE)
     hashes, counts = hasher(data, starts, ends), np.diff(first)
@@ -64,7 +67,8 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int,
     own, values = own[fresh], values[fresh]
     cuts = np.searchsorted(own, np.arange(len(counts) + 1))
     total = np.concatenate([[np.uint64(0)], np.cumsum(mix(values ^ STEP), dtype=np.uint64)])
-    return values, cuts, mix((total[cuts[1:]] - total[cuts[:-1]]) * STEP + np.diff(cuts).astype(np.uint64)).view(np.int64)
+    ids = mix((total[cuts[1:]] - total[cuts[:-1]]) * STEP + np.diff(cuts).astype(np.uint64)).view(np.int64)
+    return values, cuts, ids & ~1
 
 
 def band_limits(most: int, percent: int) -> np.ndarray:
@@ -75,8 +79,8 @@ def band_limits(most: int, percent: int) -> np.ndarray:
     return np.array(limits + [limits[-1] * 100 // percent + 1, 1 << 62])
 
 
-def signatures(values: np.ndarray, cuts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of all sets, and the index of each one's set."""
+def signatures(values: np.ndarray, cuts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures of all sets, the index of each one's set, and 0 for its own band or 1 for the next."""
     sizes = np.diff(cuts)
     limits = band_limits(int(sizes.max(initial=0)), percent)
     bands = np.searchsorted(limits, sizes, "right") - 1
@@ -86,15 +90,16 @@ def signatures(values: np.ndarray, cuts: np.ndarray, percent: int) -> tuple[np.n
         most = limits[np.minimum(band + 1, len(limits) - 2)] - 1
         differences = 2 * most * (100 - percent) // (100 + percent)
         spare = np.where(differences >= 8, 2 + differences // 40, 0)
-        parts = 3 * (differences // 2 + 1 + spare) * (sizes > 0)
-        parts[(differences == 0) & (sizes > 0)] = 3
+        parts = 3 * (differences // 2 + 1 + spare) * ((sizes > 0) & (differences > 0))  # without differences sets are equal
         base = np.concatenate([[0], np.cumsum(parts)])
         own = np.repeat(np.arange(len(sizes)), sizes)
-        slot = base[own] + (((values >> np.uint64(32)) * parts[own].astype(np.uint64)) >> np.uint64(32)).astype(np.int64)
+        used = parts[own] > 0
+        own, shingles = own[used], values[used]
+        slot = base[own] + (((shingles >> np.uint64(32)) * parts[own].astype(np.uint64)) >> np.uint64(32)).astype(np.int64)
         sums = np.zeros(base[-1], np.uint64)
         heads = np.flatnonzero(np.diff(slot, prepend=-1))
         if len(heads):
-            sums[slot[heads]] = np.add.reduceat(mix(values + STEP), heads)
+            sums[slot[heads]] = np.add.reduceat(mix(shingles + STEP), heads)
         three = sums.reshape(-1, 3)
         holder = np.repeat(np.arange(len(sizes)), parts // 3)
         place = np.arange(len(holder)) - base[holder] // 3
@@ -105,8 +110,8 @@ def signatures(values: np.ndarray, cuts: np.ndarray, percent: int) -> tuple[np.n
         for k, (i, j) in enumerate(((0, 1), (0, 2), (1, 2))):
             keep = ~empty[:, k] | bare[holder]
             value = mix(three[:, i] * STEP + mix(three[:, j] + np.uint64(k)) + salt)
-            out.append((value[keep], holder[keep]))
-    return np.concatenate([v for v, _ in out]), np.concatenate([h for _, h in out])
+            out.append((value[keep], holder[keep], np.full(keep.sum(), up)))
+    return tuple(np.concatenate(x) for x in zip(*out))
 
 
 def signature_blocks(buckets: int, size: int, percent: int):
@@ -120,16 +125,16 @@ def signature_blocks(buckets: int, size: int, percent: int):
                 for a, b in groups(offsets[top:bottom + 1]):
                     a, b = a + top, b + top
                     values, cuts, ids = shingle_sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], size, hasher)
-                    found, holder = signatures(values, cuts, percent)
+                    found, holder, up = signatures(values, cuts, percent)
                     new = np.array([i not in seen and not seen.add(i) for i in ids.tolist()])  # equal sets once
                     marks.append(found[new[holder]])
-                    owners.append(ids[holder[new[holder]]])
+                    owners.append((ids[holder] | up)[new[holder]])
                 marks, owners = np.concatenate(marks), np.concatenate(owners)
                 place = (marks % np.uint64(buckets)).astype(np.int64)
                 order = np.lexsort((owners, place))  # a set's signatures side by side take less room
-                edges = np.searchsorted(place[order], np.arange(buckets + 1))
-                marks, owners = marks[order], owners[order]
-                rows = [(k, marks[i:j].tobytes(), owners[i:j].tobytes()) for k, (i, j) in enumerate(zip(edges[:-1], edges[1:])) if j > i]
+                marks, owners, place = marks[order], owners[order], place[order]
+                heads = np.flatnonzero(np.diff(place, prepend=-1))
+                rows = [(int(place[i]), marks[i:j].tobytes(), owners[i:j].tobytes()) for i, j in zip(heads, np.append(heads[1:], len(place)))]
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary()))],
                                                      names=["bucket", "marks", "owners"])
@@ -137,7 +142,7 @@ def signature_blocks(buckets: int, size: int, percent: int):
 
 
 def shared_signatures(table: pa.Table) -> pa.Table:
-    """Links from the smallest class with a signature to all others that have it."""
+    """Links from the smallest class with a signature to all others that have it; odd numbers are classes in the next band."""
     marks, owners = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("marks", np.uint64), ("owners", np.int64)))
     order = np.argsort(marks, kind="stable")
     marks = marks[order]
@@ -191,22 +196,23 @@ def compare_block(percent: int):
     """Exact links within one block of a cluster, or between two."""
     def compare(table: pa.Table) -> pa.Table:
         table = table.take(np.unique(table["class_id"].to_numpy(), return_index=True)[1])
-        ids, side, copies = (table[c].to_numpy() for c in ("class_id", "own_block", "copies"))
-        sets = [np.frombuffer(x.as_py(), np.uint64) for x in table["shingles"]]
-        values, sizes = np.concatenate(sets), np.array([len(x) for x in sets])
+        ids, side, copies, up = (table[c].to_numpy() for c in ("class_id", "own_block", "copies", "up"))
+        data, offsets = text_buffers(table["shingles"].combine_chunks())
+        values, sizes = data.view(np.uint64), np.diff(offsets) // 8
         rows = ids
-        of = np.repeat(np.arange(len(rows)), sizes)
-        order = np.argsort(values, kind="stable")
-        values, of = values[order], of[order]
-        column = np.cumsum(np.concatenate([[False], values[1:] != values[:-1]])[:len(values)])
         first, second = table["first"][0].as_py(), table["second"][0].as_py()
+        del data, table
+        order = np.argsort(values, kind="stable")
+        values, of = values[order], np.repeat(np.arange(len(rows), dtype=np.int32), sizes)[order]
+        column = np.cumsum(np.concatenate([[False], values[1:] != values[:-1]])[:len(values)], dtype=np.int32)
+        del values, order
         left, right = np.flatnonzero(side == first), np.flatnonzero(side == second)
         common = shared_counts(column, of, left, right, len(rows))
         linked, links = np.zeros(common.shape, bool), np.zeros(len(rows), np.int64)
         for top in range(0, len(left), STRIP):
             part, own = common[top:top + STRIP].astype(np.int64), left[top:top + STRIP]
             near = 100 * part >= percent * (sizes[own][:, None] + sizes[right] - part)
-            near &= own[:, None] != right
+            near &= (own[:, None] != right) & (up[own][:, None] + up[right] < 2)  # two of a lower band meet in that band
             linked[top:top + STRIP] = near
             links[own] += near @ copies[right]
             if first != second:
@@ -257,17 +263,21 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
              .groupBy("bucket").applyInArrow(shared_signatures, "a long, b long"))
     clusters = components(links)
 
-    inside = clusters.join(classes, F.col("node") == F.col("class_id")).select("root", "class_id", "first_key", "copies", "size")
+    inside = (clusters.join(classes, F.col("node").bitwiseAND(F.lit(-2)) == F.col("class_id"))
+              .select("root", F.col("node").bitwiseAND(F.lit(1)).alias("up"), "class_id", "first_key", "copies", "size"))
     blocks = inside.groupBy(F.col("root").alias("cluster")).agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_CLASSES, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+        F.ceil(F.greatest(F.count("*") / BLOCK_CLASSES, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"),
+        F.min("up").alias("least_up")).where("least_up = 0")
     own = F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int")
-    placed = (inside.join(blocks, F.col("root") == F.col("cluster")).select("cluster", "class_id", "first_key", "copies", "blocks", own.alias("own_block")))
+    placed = (inside.join(blocks, F.col("root") == F.col("cluster")).groupBy("class_id", "first_key", "copies")
+              .agg(F.collect_list(F.struct("cluster", "up", "blocks", own.alias("own_block"))).alias("places")))  # two at most
     texts = docs.join(placed, F.col("key").eqNullSafe(F.col("first_key")))
     sets = map_texts(texts, ["text"], placed.columns, SHINGLES, lambda: pack_sets(shingle_words))
     sets = (sets.where("class_id = own_class")  # others are texts of a repeated document id
+             .select("class_id", "copies", "shingles", F.inline("places"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("cluster", F.least("own_block", "other").alias("first"), F.greatest("own_block", "other").alias("second"),
-                     "own_block", "class_id", "copies", "shingles"))
+                     "own_block", "class_id", "copies", "up", "shingles"))
     compared = (sets.groupBy("cluster", "first", "second")
                 .applyInArrow(compare_block(percent), "class_id long, root long, links long").checkpoint())
 
