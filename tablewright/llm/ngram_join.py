@@ -114,6 +114,17 @@ def signatures(values: np.ndarray, cuts: np.ndarray, percent: int) -> tuple[np.n
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
+def shorten(marks: np.ndarray) -> bytes:
+    """The upper six bytes of each signature; a chance match only adds candidates."""
+    return marks.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def lengthen(packed: bytes) -> np.ndarray:
+    marks = np.zeros((len(packed) // 6, 8), np.uint8)
+    marks[:, 2:] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return marks.view(np.uint64).ravel()
+
+
 def signature_blocks(buckets: int, size: int, percent: int):
     """Signatures of batches of texts, packed by bucket: one row for each bucket and batch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +145,7 @@ def signature_blocks(buckets: int, size: int, percent: int):
                 order = np.lexsort((owners, place))  # a set's signatures side by side take less room
                 marks, owners, place = marks[order], owners[order], place[order]
                 heads = np.flatnonzero(np.diff(place, prepend=-1))
-                rows = [(int(place[i]), marks[i:j].tobytes(), owners[i:j].tobytes()) for i, j in zip(heads, np.append(heads[1:], len(place)))]
+                rows = [(int(place[i]), shorten(marks[i:j]), owners[i:j].tobytes()) for i, j in zip(heads, np.append(heads[1:], len(place)))]
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary()))],
                                                      names=["bucket", "marks", "owners"])
@@ -143,7 +154,8 @@ def signature_blocks(buckets: int, size: int, percent: int):
 
 def shared_signatures(table: pa.Table) -> pa.Table:
     """Links from the smallest class with a signature to all others that have it; odd numbers are classes in the next band."""
-    marks, owners = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("marks", np.uint64), ("owners", np.int64)))
+    marks = lengthen(b"".join(table["marks"].to_pylist()))
+    owners = np.frombuffer(b"".join(table["owners"].to_pylist()), np.int64)
     order = np.argsort(marks, kind="stable")
     marks = marks[order]
     head = np.concatenate([[True], marks[1:] != marks[:-1]])
@@ -195,7 +207,8 @@ def shared_counts(column: np.ndarray, of: np.ndarray, left: np.ndarray, right: n
 def compare_block(percent: int):
     """Exact links within one block of a cluster, or between two."""
     def compare(table: pa.Table) -> pa.Table:
-        table = table.take(np.unique(table["class_id"].to_numpy(), return_index=True)[1])
+        order = np.argsort(table["up"].to_numpy(), kind="stable")  # where chance joined two bands, a class stands for its own
+        table = table.take(order[np.unique(table["class_id"].to_numpy()[order], return_index=True)[1]])
         ids, side, copies, up = (table[c].to_numpy() for c in ("class_id", "own_block", "copies", "up"))
         data, offsets = text_buffers(table["shingles"].combine_chunks())
         values, sizes = data.view(np.uint64), np.diff(offsets) // 8
