@@ -77,6 +77,15 @@ def pack(keys: np.ndarray, rows: np.ndarray, places: np.ndarray, ranks: np.ndarr
                again[a:b].tobytes(), ranks[own].tobytes(), prints[own].tobytes())
 
 
+def by_document(ranks: np.ndarray, prints: np.ndarray, places: np.ndarray) -> pa.Table:
+    """One row of ``FOUND`` for each document, with its places (or pairs of them) packed."""
+    order = np.lexsort((prints, ranks))
+    ranks, prints, places = ranks[order], prints[order], places[order]
+    heads = np.flatnonzero(np.concatenate([[True], (np.diff(ranks) != 0) | (np.diff(prints) != 0)])[:len(ranks)])
+    packed = [places[a:b].tobytes() for a, b in zip(heads, np.append(heads[1:], len(ranks)))]
+    return pa.table({"doc_rank": ranks[heads], "doc_print": prints[heads], "places": pa.array(packed, pa.binary())})
+
+
 def compare_bucket(only_later: bool) -> Callable[[pa.Table], pa.Table]:
     """Places whose key occurs elsewhere, or only those where it occurred earlier, packed by document."""
     def compare(table: pa.Table) -> pa.Table:
@@ -105,12 +114,7 @@ def compare_bucket(only_later: bool) -> Callable[[pa.Table], pa.Table]:
             else:
                 keep = np.union1d(order[shared], np.flatnonzero(again))
             rows, places = rows[keep], places[keep]
-        order = np.lexsort((prints[rows], ranks[rows]))
-        rows, places = rows[order], places[order]
-        who = np.column_stack([ranks[rows], prints[rows]])
-        cuts = np.concatenate([[0], np.flatnonzero((who[1:] != who[:-1]).any(1)) + 1, [len(who)]]) if len(who) else np.zeros(1, int)
-        packed = [places[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
-        return pa.table({"doc_rank": who[cuts[:-1], 0], "doc_print": who[cuts[:-1], 1], "places": pa.array(packed, pa.binary())})
+        return by_document(ranks[rows], prints[rows], places)
     return compare
 
 

@@ -12,6 +12,7 @@ out side by side, where the strings around them are compared by position.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,13 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from tablewright.llm.arrow_text import BATCH_BYTES, binary_array, groups, map_texts, text_buffers
-from tablewright.llm.repeats import FOUND, bucket_count, identified, repeated_places, unpack, with_found
+from tablewright.llm.repeats import FOUND, bucket_count, by_document, identified, repeated_places, unpack, with_found
 from tablewright.llm.substring_dedup import smallest_inside
 from tablewright.llm.words import WordHasher
 from tablewright.session import checkpoint_root
 
 STRING_BYTES = 100
 ANCHOR_BYTES = 32
+# Suffixes take more room than hashes, so each bucket of the search for anchors is merged as so many.
+MERGES = 4
 RUNS = "bucket long, suffixes binary, lengths binary, facts binary"
 KEPT = StructType([StructField("n_bytes", LongType()), StructField("n_removed", LongType()),
                    StructField("n_spans", LongType()), StructField("kept", BinaryType())])
@@ -113,7 +116,7 @@ def sorted_runs(buckets: int):
         for batch in batches:
             data, offsets = text_buffers(batch.column(2))
             ranks, prints = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            for top, bottom in groups(offsets, BATCH_BYTES // 2):
+            for top, bottom in groups(offsets, BATCH_BYTES):
                 found: dict[int, list] = {}
                 for a, b in groups(offsets[top:bottom + 1]):
                     a, b = a + top, b + top
@@ -174,21 +177,24 @@ def repeated_strings(members: list[tuple]) -> Iterator[tuple[int, int, int, int]
 def merge_bucket(table: pa.Table) -> pa.Table:
     facts = [np.frombuffer(x.as_py(), np.int64).reshape(5, -1) for x in table["facts"]]
     starts = np.cumsum([0] + [f.shape[1] for f in facts]).tolist()
-    before, after, rank, mark, place = np.concatenate(facts, axis=1).tolist()
+    before, after, rank, mark, place = (array("q", row.tobytes()) for row in np.concatenate(facts, axis=1))
+    del facts
     runs = [unpack_run(a.as_py(), b.as_py(), start) for a, b, start in zip(table["suffixes"], table["lengths"], starts)]
-    spans, members = [], []
+    spans, members = array("q"), []
+
+    def close() -> None:
+        if len(members) > 1:
+            for span in repeated_strings(members):
+                spans.extend(span)
+        members.clear()
+
     for shared, number, suffix, _ in merge_runs(runs):
         if shared < ANCHOR_BYTES:
-            spans += repeated_strings(members) if len(members) > 1 else []
-            members = []
+            close()
         members.append((rank[number], mark[number], place[number], before[number], after[number], suffix))
-    spans += repeated_strings(members) if len(members) > 1 else []
-    found: dict[tuple[int, int], list] = {}
-    for doc_rank, doc_print, start, end in spans:
-        found.setdefault((doc_rank, doc_print), []).append((start, end))
-    packed = [np.array(x, np.uint32).tobytes() for x in found.values()]
-    return pa.table({"doc_rank": pa.array([k[0] for k in found], pa.int64()), "doc_print": pa.array([k[1] for k in found], pa.int64()),
-                     "places": pa.array(packed, pa.binary())})
+    close()
+    found = np.array(spans, np.int64).reshape(-1, 4)
+    return by_document(found[:, 0], found[:, 1], found[:, 2:].astype(np.uint32))
 
 
 def keep_rest(texts: pa.Array, found: pa.Array) -> list[pa.Array]:
@@ -217,9 +223,11 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
     docs = identified(docs, key, text)
     buckets = bucket_count(docs)
     found = repeated_places(docs, anchor_keys, buckets, only_later=False).checkpoint()
-    runs = with_found(docs, found).where("found is not null").select("doc_rank", "doc_print", "text", "found").mapInArrow(sorted_runs(buckets), RUNS)
-    spans = runs.groupBy("bucket").applyInArrow(merge_bucket, FOUND)
-    spans = spans.groupBy("doc_rank", "doc_print").agg(F.collect_list("places").alias("found")).checkpoint()
+    # Both joins ask for the same columns of ``docs``, so Spark exchanges the texts once.
+    runs = (with_found(docs, found).where("found is not null").select("doc_rank", "doc_print", "text", "found", "key")
+            .mapInArrow(sorted_runs(MERGES * buckets), RUNS))
+    spans = (runs.groupBy("bucket").applyInArrow(merge_bucket, FOUND)
+             .groupBy("doc_rank", "doc_print").agg(F.collect_list("places").alias("found")))
     rest = map_texts(with_found(docs, spans), ["text", "found"], ["key"], KEPT, lambda: keep_rest)
     return rest.select(F.col("key").alias(key), "n_bytes", "n_removed", "n_spans", "kept")
 
