@@ -81,6 +81,19 @@ def label_requests(requests: DataFrame, permissions: DataFrame) -> DataFrame:
                                                         "_by_class")
 
 
+def covering_grants(requests: DataFrame, accounts: DataFrame, assignments: DataFrame,
+                    grants: DataFrame) -> DataFrame:
+    """(request_id, user_id, ts, role, action, resource) for every grant that covers a request."""
+    roles = user_roles(assignments).join(active_accounts(accounts), "user_id", "left_semi")
+    known = requests.join(roles, "user_id").select("request_id", "user_id", "ts", "action", "resource", "role")
+    anonymous = requests.where(F.col("user_id").isNull()).select(
+        "request_id", "user_id", "ts", "action", "resource", F.lit(PUBLIC_ROLE).alias("role"))
+    targets = F.when(F.col("resource").startswith(PIPELINE_PREFIX), F.array("resource", F.lit(PIPELINE_CLASS))) \
+        .otherwise(F.array("resource"))
+    return (known.unionByName(anonymous).withColumn("resource", F.explode(targets))
+            .join(grants, ["role", "action", "resource"]))
+
+
 def pair_with_every(left: DataFrame, right: DataFrame, buckets: int = 64) -> DataFrame:
     """Every (left row, right row) pair, for results that are such a product.
 

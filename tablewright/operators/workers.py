@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.tasklog import duration_s, finished
 
 HOUR_US = 3_600_000_000
+MINUTE_US = 60_000_000
 
 
 def worker_load(attempts: DataFrame) -> DataFrame:
@@ -72,3 +73,30 @@ def busy_by_hour(attempts: DataFrame) -> DataFrame:
             .where(F.col("busy_s") > 0)
             .select("worker", F.timestamp_micros(F.col("h") * F.lit(HOUR_US)).alias("hour_start"),
                     "busy_s"))
+
+
+def waiting_by_minute(waits: DataFrame) -> DataFrame:
+    """Per queue and UTC minute: how many wait at its start, and the most at any moment of it.
+
+    Each row of ``waits`` waits in ``queue`` from ``queued_ts`` until just before
+    ``until_ts``.  Changes are summed by moment, then by minute, so only a queue's
+    minutes, not its attempts, are put in order together.
+    """
+    minute = F.floor(F.col("us") / F.lit(MINUTE_US))
+    changes = waits.select("queue", F.unix_micros("queued_ts").alias("us"), F.lit(1).alias("d")).unionByName(
+        waits.select("queue", F.unix_micros("until_ts").alias("us"), F.lit(-1).alias("d")))
+    moments = changes.groupBy("queue", "us").agg(F.sum("d").alias("d")).withColumn("minute", minute)
+    inside = Window.partitionBy("queue", "minute").orderBy("us")
+    at_start = F.sum(F.when(F.col("us") == F.col("minute") * MINUTE_US, F.col("d")).otherwise(0))
+    minutes = (moments.withColumn("sofar", F.sum("d").over(inside)).groupBy("queue", "minute")
+               .agg(F.sum("d").alias("d"), at_start.alias("at_start"), F.max("sofar").alias("most")))
+    order = Window.partitionBy("queue").orderBy("minute")
+    known = minutes.withColumns({"after": F.sum("d").over(order), "following": F.lead("minute").over(order)})
+    before = F.col("after") - F.col("d")
+    changed = known.select("queue", "minute", (before + F.col("at_start")).alias("waiting"),
+                           (before + F.greatest("at_start", "most")).alias("peak"))
+    quiet = (known.where((F.col("after") > 0) & (F.col("following") > F.col("minute") + 1))
+             .select("queue", F.explode(F.sequence(F.col("minute") + 1, F.col("following") - 1)).alias("minute"),
+                     F.col("after").alias("waiting"), F.col("after").alias("peak")))
+    return changed.unionByName(quiet).where("peak > 0").select(
+        "queue", F.timestamp_micros(F.col("minute") * MINUTE_US).alias("minute_start"), "waiting", "peak")

@@ -110,6 +110,22 @@ def inactive_account_requests(spark: SparkSession, source: str) -> DataFrame:
         "request_id", "user_id", "action", "resource", "ts")
 
 
+def role_grant_usage(spark: SparkSession, source: str) -> DataFrame:
+    """For every grant, the logged requests that it covers and those that no other grant covers."""
+    accounts, assignments, grants = _tables(spark, source)
+    grants = acl.role_grants(grants)
+    covers = acl.covering_grants(read_table(spark, source, "access_requests"), accounts, assignments, grants)
+    usage = (covers.groupBy("request_id", "user_id", "ts")
+             .agg(F.collect_list(F.struct("role", "action", "resource")).alias("by"))
+             .select("user_id", "ts", (F.size("by") == 1).alias("alone"), F.inline("by"))
+             .groupBy("role", "action", "resource")
+             .agg(F.count("*").alias("requests"), F.count_if("alone").alias("needed"),
+                  F.count_distinct("user_id").alias("users"), F.max("ts").alias("last_used_ts")))
+    return grants.join(usage, ["role", "action", "resource"], "left").select(
+        "role", "action", "resource", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("requests", "needed", "users")],
+        "last_used_ts")
+
+
 # DuckDB cross-checks.
 _ACTIVE = "(SELECT user_id FROM accounts WHERE is_active IS NOT FALSE)"
 _PERMS = ("(SELECT DISTINCT ur.user_id, g.action, g.resource FROM user_roles ur "
@@ -156,3 +172,12 @@ ORPHAN_ROLE_ASSIGNMENTS_SQL = (
 INACTIVE_ACCOUNT_REQUESTS_SQL = (
     "SELECT request_id, user_id, action, resource, ts FROM access_requests WHERE user_id IN "
     "(SELECT user_id FROM accounts WHERE is_active = false)")
+ROLE_GRANT_USAGE_SQL = (
+    "WITH g AS (SELECT DISTINCT role, action, resource FROM role_grants), q AS (SELECT r.*, 'Public' AS role "
+    "FROM access_requests r WHERE user_id IS NULL UNION ALL SELECT r.*, u.role FROM access_requests r JOIN "
+    f"(SELECT DISTINCT user_id, role FROM user_roles WHERE user_id IN {_ACTIVE}) u ON u.user_id = r.user_id), "
+    "c AS (SELECT g.*, q.request_id, q.user_id, q.ts, count(*) OVER (PARTITION BY q.request_id) AS n FROM q JOIN g "
+    "ON g.role = q.role AND g.action = q.action AND (g.resource = q.resource OR (g.resource = 'DAGs' AND "
+    "q.resource LIKE 'DAG:%'))) SELECT g.role, g.action, g.resource, count(c.request_id) AS requests, "
+    "count(*) FILTER (WHERE c.n = 1) AS needed, count(DISTINCT c.user_id) AS users, max(c.ts) AS last_used_ts "
+    "FROM g LEFT JOIN c ON c.role = g.role AND c.action = g.action AND c.resource = g.resource GROUP BY 1, 2, 3")

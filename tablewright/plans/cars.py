@@ -131,7 +131,7 @@ def cars_to_tables(spark: SparkSession, source: str, out: str | None = None,
     Tables are created if absent; a load is checked in full before writing and
     rejected whole on any violation; reruns append.  The candidate rows are
     staged once, partitioned by table, so the check and each load read only
-    what they need.  Returns the tables' rows with their table name.
+    what they need.  The folder ``load_report`` says which loads were rejected.  Returns the tables' rows with their table name.
     """
     out = out or run_folder(spark, "cars_to_tables")
     database = database or f"cars_{uuid.uuid4().hex[:10]}"
@@ -144,7 +144,7 @@ def cars_to_tables(spark: SparkSession, source: str, out: str | None = None,
      .where(F.col("table_name").isNotNull())
      .write.mode("overwrite").partitionBy("table_name").parquet(staged_path))
     staged = spark.read.parquet(staged_path)
-    load_checked(spark, staged, targets)
+    load_checked(spark, staged, targets).write.parquet(f"{out}/load_report")
     parts = [spark.table(t).select(F.lit(name).alias("table_name"), "*")
              for name, t in targets.items()]
     result = parts[0]

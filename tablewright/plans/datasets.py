@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.time import seconds_between
-from tablewright.operators.barrier import barrier_rounds
+from tablewright.operators.barrier import barrier_rounds, required_datasets
 from tablewright.plans.sqltext import CUSTOMERS_COMPLETE, PURCHASES_COMPLETE
 from tablewright.session import checkpoint_root
 from tablewright.sources.tables import read_table
@@ -87,6 +87,19 @@ def unpublished_subscriptions(spark: SparkSession, source: str) -> DataFrame:
         "consumer", "dataset")
 
 
+def dataset_version_lag(spark: SparkSession, source: str) -> DataFrame:
+    """Per consumer and needed dataset: the version used at its last firing, and how far the dataset is ahead."""
+    last = (barrier(spark, source)["rounds"].groupBy("consumer")
+            .agg(F.max("fired_event_id").alias("last_event")))
+    events = read_table(spark, source, "dataset_events").select("dataset", "event_id", "version")
+    needed = required_datasets(read_table(spark, source, "subscriptions")).join(last, "consumer", "left")
+    used = F.max(F.when(F.col("event_id") <= F.col("last_event"), F.col("version")))
+    return (needed.join(events, "dataset", "left").groupBy("consumer", "dataset")
+            .agg(F.coalesce(used, F.lit(0)).alias("used_version"),
+                 F.coalesce(F.max("version"), F.lit(0)).alias("latest_version"))
+            .withColumn("versions_behind", F.col("latest_version") - F.col("used_version")))
+
+
 # DuckDB cross-checks.  ``_WALK`` replays each consumer's relevant events in
 # order with a recursive query, keeping the pending set as a list.
 _WALK = """
@@ -151,3 +164,9 @@ JOIN_REFRESH_ON_READY_SQL = _WALK + (
     f"JOIN (SELECT * FROM customer_feed WHERE {CUSTOMERS_COMPLETE}) c ON c.batch <= v.cv "
     f"JOIN (SELECT * FROM purchase_feed WHERE {PURCHASES_COMPLETE}) p ON p.batch <= v.pv "
     "AND p.customer_id = c.id")
+DATASET_VERSION_LAG_SQL = _WALK + (
+    ", fin AS (SELECT consumer, max(event_id) AS last FROM walk WHERE fired GROUP BY consumer), "
+    "v AS (SELECT r.consumer, r.dataset, coalesce(max(e.version) FILTER (WHERE e.event_id <= fin.last), 0) AS used, "
+    "coalesce(max(e.version), 0) AS latest FROM req r LEFT JOIN fin ON fin.consumer = r.consumer "
+    "LEFT JOIN dataset_events e ON e.dataset = r.dataset GROUP BY r.consumer, r.dataset) "
+    "SELECT consumer, dataset, used AS used_version, latest AS latest_version, latest - used AS versions_behind FROM v")

@@ -8,6 +8,8 @@ publish the clean rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -234,6 +236,30 @@ def table_transform(spark: SparkSession, source: str, fn=add_email_domain) -> Da
     return read_table(spark, source, "customer_feed").transform(fn)
 
 
+LOAD_COUNTRY = "INSERT INTO IDENTIFIER(:target) SELECT * FROM IDENTIFIER(:source) WHERE country = :country"
+
+
+def sql_with_parameters(spark: SparkSession, source: str, target: str = "country_customers",
+                        country: str = "C\u00f4te d'Ivoire", database: str | None = None) -> DataFrame:
+    """Append one country's customer rows to a table by a saved SQL text with bound parameters.
+
+    The target is created if absent, in ``database`` or else in a new one below
+    the shared folder.  Values are bound, so no text can alter the statement.
+    """
+    if database is None:
+        database = f"customers_{uuid.uuid4().hex[:10]}"
+        spark.sql(f"CREATE DATABASE {database} LOCATION '{run_folder(spark, 'sql_with_parameters')}'")
+    feed = read_table(spark, source, "customer_feed")
+    view = f"customer_feed_{uuid.uuid4().hex[:10]}"
+    feed.createTempView(view)
+    names = {"target": f"{database}.{target}"}
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in feed.schema)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:target) ({columns}) USING parquet", args=names)
+    spark.sql(LOAD_COUNTRY, args={**names, "source": view, "country": country})
+    spark.catalog.dropTempView(view)
+    return spark.table(names["target"])
+
+
 # DuckDB cross-checks over the raw tables, registered as views by their names.
 CLEAN_CUSTOMERS_SQL = f"SELECT * FROM customer_feed WHERE {CUSTOMERS_COMPLETE}"
 CLEAN_PURCHASES_SQL = f"SELECT * FROM purchase_feed WHERE {PURCHASES_COMPLETE}"
@@ -308,3 +334,4 @@ MISSING_CELL_COUNTS_SQL = " UNION ALL ".join([
                                          ("fuel_type", "text"), ("condition", "text"),
                                          ("location", "text"), ("listed_at", "other")]),
 ])
+SQL_WITH_PARAMETERS_SQL = "SELECT * FROM customer_feed WHERE country = 'C\u00f4te d''Ivoire'"

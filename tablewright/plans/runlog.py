@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.time import seconds_between
+from tablewright.functions.time import seconds_between, utc_literal
 from tablewright.operators import tasklog, workers
 from tablewright.session import run_folder
 from tablewright.sources.tables import read_table
@@ -62,6 +62,37 @@ def sla_miss_report(spark: SparkSession, source: str,
             F.coalesce(F.format_string("%.3f s", actual), F.lit("unknown"))).alias("message"))
 
 
+def sla_miss_causes(spark: SparkSession, source: str,
+                    as_of: datetime = tasklog.DEFAULT_AS_OF) -> DataFrame:
+    """For every SLA miss, the task of its run that ran longest before the late task finished."""
+    log = attempts(spark, source)
+    now = utc_literal(as_of)
+    status = tasklog.sla_status(tasklog.last_attempts(log), read_table(spark, source, "sla_policy"), as_of)
+    misses = status.where("missed").select("dag_id", "task_id", "run_id", "scheduled_ts",
+                                           F.coalesce("end_ts", now).alias("finish_ts"))
+    ran = log.select("dag_id", "run_id", F.col("task_id").alias("other"), "start_ts",
+                     F.coalesce("end_ts", now).alias("stop_ts"))
+    inside = (F.unix_micros(F.least("stop_ts", "finish_ts"))
+              - F.unix_micros(F.greatest("start_ts", "scheduled_ts")))
+    spent = F.when(F.col("start_ts").isNotNull(), F.greatest(inside, F.lit(0))).otherwise(F.lit(0))
+    times = (misses.join(ran, ["dag_id", "run_id"]).groupBy(*tasklog.INSTANCE, "other")
+             .agg((-F.sum(spent)).alias("minus_us")))
+    cause = times.groupBy(*tasklog.INSTANCE).agg(F.min(F.struct("minus_us", "other")).alias("top"))
+    found = F.col("top.minus_us") < 0
+    return cause.select(*tasklog.INSTANCE, F.when(found, F.col("top.other")).alias("cause_task_id"),
+                        F.when(found, -F.col("top.minus_us") / F.lit(1e6)).alias("cause_s"))
+
+
+def worker_queue_backlog(spark: SparkSession, source: str,
+                         as_of: datetime = tasklog.DEFAULT_AS_OF) -> DataFrame:
+    """Attempts that were queued but not started, per queue and minute."""
+    entries = tasklog.distinct_attempts(read_table(spark, source, "queue_entries"))
+    starts = attempts(spark, source).select("attempt_id", "start_ts")
+    until = F.least("start_ts", "withdrawn_ts", utc_literal(as_of))  # ignores nulls
+    waits = entries.join(starts, "attempt_id", "left").select("queue", "queued_ts", until.alias("until_ts"))
+    return workers.waiting_by_minute(waits.where("until_ts > queued_ts"))
+
+
 def failure_alert_rows(instances_df: DataFrame) -> DataFrame:
     failed = instances_df.where(F.col("state") == "failed")
     subject, body = tasklog.failure_alert_text(F.col("dag_id"), F.col("task_id"),
@@ -235,3 +266,21 @@ RUN_LOG_INGEST_SQL = (
     "SELECT DISTINCT * FROM task_runs WHERE state IN ('success', 'failed', 'up_for_retry', "
     "'skipped', 'upstream_failed', 'running') AND try_number >= 1 "
     "AND (start_ts IS NULL OR end_ts IS NULL OR end_ts >= start_ts)")
+_OWN_END = "coalesce(end_ts, TIMESTAMPTZ '2026-05-05 00:00:00+00')"
+SLA_MISS_CAUSES_SQL = (
+    f"WITH m AS (SELECT *, {_OWN_END} AS fin FROM {_STATUS} WHERE missed), a AS (SELECT *, {_OWN_END} AS fin FROM {_ATT}), "
+    "t AS (SELECT m.dag_id, m.task_id, m.run_id, a.task_id AS other, sum(CASE WHEN a.start_ts IS NULL THEN 0 ELSE "
+    "greatest(0, epoch_us(least(a.fin, m.fin)) - epoch_us(greatest(a.start_ts, m.scheduled_ts))) END) AS us "
+    "FROM m JOIN a ON a.dag_id = m.dag_id AND a.run_id = m.run_id GROUP BY 1, 2, 3, 4) "
+    "SELECT dag_id, task_id, run_id, CASE WHEN us > 0 THEN other END AS cause_task_id, "
+    "CASE WHEN us > 0 THEN us / 1e6 END AS cause_s FROM t QUALIFY row_number() OVER "
+    "(PARTITION BY dag_id, task_id, run_id ORDER BY us DESC, other) = 1")
+WORKER_QUEUE_BACKLOG_SQL = (
+    "WITH w AS (SELECT q.queue, q.queued_ts AS s, least(a.start_ts, q.withdrawn_ts, TIMESTAMPTZ '2026-05-05 00:00:00+00') AS e "
+    f"FROM (SELECT DISTINCT * FROM queue_entries) q LEFT JOIN {_ATT} a ON a.attempt_id = q.attempt_id), "
+    "v AS (SELECT queue, epoch_us(s) AS s, epoch_us(e) AS e FROM w WHERE e > s), "
+    "k AS (SELECT DISTINCT queue, unnest(range(s // 60000000, (e - 1) // 60000000 + 1)) AS k FROM v), "
+    "x AS (SELECT queue, k, k * 60000000 AS t FROM k UNION SELECT queue, s // 60000000, s FROM v), "
+    "n AS (SELECT x.queue, x.k, x.t, count(v.s) AS n FROM x LEFT JOIN v ON v.queue = x.queue AND v.s <= x.t "
+    "AND v.e > x.t GROUP BY 1, 2, 3) SELECT queue, make_timestamp(k * 60000000) AS minute_start, "
+    "max(n) FILTER (WHERE t = k * 60000000) AS waiting, max(n) AS peak FROM n GROUP BY queue, k")

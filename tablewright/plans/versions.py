@@ -65,6 +65,25 @@ def versioned_purchase_publish(spark: SparkSession, source: str, out: str | None
     return back.select("version", *SCHEMAS["purchase_feed"].fieldNames())
 
 
+def publish_next_version(spark: SparkSession, source: str, out: str | None = None, log: str | None = None,
+                         dataset: str = "file:///lake/shared/purchases.csv") -> DataFrame:
+    """Publish the clean purchases as the next version of ``dataset`` and read that version back.
+
+    The version follows the highest one that ``dataset_events`` or ``log``, the
+    event table of earlier runs, announces.  Only its own folder is written, and
+    its event goes to ``log``, by default a new table in ``out``.
+    """
+    out = out or run_folder(spark, "publish_next_version")
+    events = read_table(spark, source, "dataset_events")
+    if log:
+        events = events.unionByName(versioned.read_events(spark, log))
+    version = versioned.next_version(events, dataset).first()[0]
+    rows = clean_purchase_rows(spark, source).withColumn("version", F.lit(version).cast("long"))
+    publish(rows, [version], f"{out}/snapshots", None, dataset, log or f"{out}/dataset_events", "publish_next_version")
+    back = versioned.read_version(spark, f"{out}/snapshots", SCHEMAS["purchase_feed"], version)
+    return back.select(F.lit(version).cast("long").alias("version"), *SCHEMAS["purchase_feed"].fieldNames())
+
+
 def join_one_version(spark: SparkSession, customers_root: str, purchases_root: str,
                      version: int) -> DataFrame:
     """Join version ``version`` of published customer and purchase snapshots.
@@ -108,3 +127,6 @@ VERSIONED_JOIN_PUBLISH_SQL = (
     f"JOIN (SELECT * FROM customer_feed WHERE {CUSTOMERS_COMPLETE}) c ON c.batch <= v.version "
     f"JOIN (SELECT * FROM purchase_feed WHERE {PURCHASES_COMPLETE}) p "
     "ON p.batch <= v.version AND c.id = p.customer_id")
+PUBLISH_NEXT_VERSION_SQL = (
+    "SELECT (SELECT coalesce(max(version) + 1, 1) FROM dataset_events WHERE dataset = "
+    f"'file:///lake/shared/purchases.csv') AS version, * FROM purchase_feed WHERE {PURCHASES_COMPLETE}")

@@ -28,6 +28,8 @@ SCHEMAS: dict[str, StructType] = {
         "run_type STRING, try_number INT, state STRING, queue STRING, "
         "worker STRING, scheduled_ts TIMESTAMP, start_ts TIMESTAMP, "
         "end_ts TIMESTAMP, logged_at TIMESTAMP"),
+    "queue_entries": schema_of(
+        "attempt_id BIGINT, queue STRING, queued_ts TIMESTAMP, withdrawn_ts TIMESTAMP"),
     "sla_policy": schema_of(
         "dag_id STRING, task_id STRING, sla_seconds BIGINT"),
     "dataset_events": schema_of(

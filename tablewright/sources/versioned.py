@@ -73,9 +73,9 @@ def read_events(spark: SparkSession, events_root: str) -> DataFrame:
     return spark.read.schema(EVENT_SCHEMA).parquet(events_root)
 
 
-def next_version(spark: SparkSession, events_root: str, dataset: str) -> DataFrame:
+def next_version(events: DataFrame, dataset: str) -> DataFrame:
     """One row: the version the next publish of ``dataset`` gets (largest + 1, else 1)."""
-    return (read_events(spark, events_root).where(F.col("dataset") == dataset)
+    return (events.where(F.col("dataset") == dataset)
             .agg(F.coalesce(F.max("version") + 1, F.lit(1)).alias("next_version")))
 
 

@@ -17,8 +17,8 @@ def start_access_audit(spark: SparkSession, input_path: str, tables: str, audit:
                        max_files_per_trigger: int | None = None):
     """Append each arriving request, labelled, to the ``audit`` table.
 
-    Accounts, role assignments and grants are read from ``tables`` at every
-    micro-batch, so a changed grant applies to the requests that follow.
+    Accounts, role assignments and grants are those that ``tables`` holds when
+    the stream starts; restart it from its checkpoint to apply changed grants.
     """
     perms = acl.principal_permissions(read_table(spark, tables, "accounts"),
                                       read_table(spark, tables, "user_roles"),

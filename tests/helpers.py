@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = ["customer_feed", "purchase_feed", "car_listings", "task_runs", "sla_policy",
           "dataset_events", "subscriptions", "accounts", "user_roles", "role_grants",
-          "access_requests", "logins"]
+          "access_requests", "logins", "queue_entries"]
 
 
 def data_dir(scale: str) -> str:

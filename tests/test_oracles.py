@@ -3,7 +3,7 @@ repeated rows and repeated keys."""
 
 import pytest
 
-from tablewright.plans import access, cars, datasets, feeds, profiles, runlog, users, versions
+from tablewright.plans import access, cars, datasets, feeds, history, profiles, runlog, users, versions
 from tablewright.streaming import alerts, audit, barrier, counts, ingest
 from tests.helpers import assert_same_rows
 
@@ -56,6 +56,14 @@ CASES = [
     (datasets.dataset_update_summary, datasets.DATASET_UPDATE_SUMMARY_SQL),
     (datasets.dataset_dependency_edges, datasets.DATASET_DEPENDENCY_EDGES_SQL),
     (datasets.unpublished_subscriptions, datasets.UNPUBLISHED_SUBSCRIPTIONS_SQL),
+    (history.customer_change_history, history.CUSTOMER_CHANGE_HISTORY_SQL),
+    (history.purchases_with_customer_as_of, history.PURCHASES_WITH_CUSTOMER_AS_OF_SQL),
+    (versions.publish_next_version, versions.PUBLISH_NEXT_VERSION_SQL),
+    (datasets.dataset_version_lag, datasets.DATASET_VERSION_LAG_SQL),
+    (access.role_grant_usage, access.ROLE_GRANT_USAGE_SQL),
+    (runlog.sla_miss_causes, runlog.SLA_MISS_CAUSES_SQL),
+    (runlog.worker_queue_backlog, runlog.WORKER_QUEUE_BACKLOG_SQL),
+    (feeds.sql_with_parameters, feeds.SQL_WITH_PARAMETERS_SQL),
     (ingest.purchase_file_ingest_stream, feeds.CLEAN_PURCHASES_SQL),
     (ingest.run_log_ingest, runlog.RUN_LOG_INGEST_SQL),
     (counts.country_counts_stream, feeds.COUNTRY_COUNTS_SQL),

@@ -19,7 +19,7 @@ def test_a_second_publish_announces_only_its_own_version(spark, tmp_path):
     assert sorted((r.version, r.path) for r in told.collect()) == sorted(
         (v, f"{place}/version={v}") for v in (1, 2, 3) for place in (root, mirror))
     assert told.select("event_id").distinct().count() == 6
-    assert versioned.next_version(spark, events, "d").first()[0] == 4
+    assert versioned.next_version(told, "d").first()[0] == 4
     assert versioned.read_version(spark, mirror, rows.drop("version").schema, 2).count() == 2
 
 
