@@ -42,43 +42,23 @@ def effective_permissions(accounts: DataFrame, assignments: DataFrame,
     return roles.join(role_grants(grants), "role").select("user_id", "action", "resource").distinct()
 
 
-def principal_permissions(accounts: DataFrame, assignments: DataFrame,
-                          grants: DataFrame) -> DataFrame:
-    """Permissions keyed by principal: (anonymous, user_id, action, resource).
-
-    Active accounts have ``anonymous = false``; the ``Public`` role's grants
-    appear once under ``anonymous = true`` and ``user_id = 0``.
-    """
-    users = effective_permissions(accounts, assignments, grants).select(
-        F.lit(False).alias("anonymous"), "user_id", "action", "resource")
-    public = role_grants(grants).where(F.col("role") == PUBLIC_ROLE).select(
-        F.lit(True).alias("anonymous"), F.lit(0).cast("long").alias("user_id"),
-        "action", "resource").distinct()
-    return users.unionByName(public)
-
-
-def label_requests(requests: DataFrame, permissions: DataFrame) -> DataFrame:
-    """Add ``allowed`` to each request from its principal's permissions.
+def label_requests(requests: DataFrame, accounts: DataFrame, assignments: DataFrame,
+                   grants: DataFrame) -> DataFrame:
+    """Add ``allowed`` to each request: does one of its roles hold a grant that covers it?
 
-    Two equi-joins look up the exact resource and, for ``DAG:<id>``
-    resources, the ``DAGs`` class.  The permission keys are distinct, so the
-    joins never multiply requests.
+    Roles are gathered by user, and by action and resource, so no table of
+    users and their permissions is built and the joins never multiply requests.
     """
-    req = requests.withColumns({
-        "_anon": F.col("user_id").isNull(),
-        "_uid": F.coalesce(F.col("user_id"), F.lit(0).cast("long")),
-        "_class": F.when(F.col("resource").startswith(PIPELINE_PREFIX), F.lit(PIPELINE_CLASS)),
-    })
-    exact = permissions.select(F.col("anonymous").alias("_anon"), F.col("user_id").alias("_uid"),
-                               "action", "resource", F.lit(True).alias("_exact"))
-    by_class = permissions.where(F.col("resource") == PIPELINE_CLASS).select(
-        F.col("anonymous").alias("_anon"), F.col("user_id").alias("_uid"), "action",
-        F.col("resource").alias("_class"), F.lit(True).alias("_by_class"))
-    labelled = (req.join(exact, ["_anon", "_uid", "action", "resource"], "left")
-                .join(by_class, ["_anon", "_uid", "action", "_class"], "left"))
-    allowed = F.coalesce(F.col("_exact"), F.lit(False)) | F.coalesce(F.col("_by_class"), F.lit(False))
-    return labelled.withColumn("allowed", allowed).drop("_anon", "_uid", "_class", "_exact",
-                                                        "_by_class")
+    held = (user_roles(assignments).join(active_accounts(accounts), "user_id", "left_semi")
+            .groupBy("user_id").agg(F.collect_list("role").alias("_held")))
+    given = role_grants(grants).groupBy("action", "resource").agg(F.collect_list("role").alias("_exact"))
+    by_class = given.where(F.col("resource") == PIPELINE_CLASS).select("action", F.col("_exact").alias("_by_class"))
+    roles = F.when(F.col("user_id").isNull(), F.array(F.lit(PUBLIC_ROLE))).otherwise(F.col("_held"))
+    allowed = (F.coalesce(F.arrays_overlap(roles, "_exact"), F.lit(False))
+               | (F.coalesce(F.col("resource").startswith(PIPELINE_PREFIX), F.lit(False))
+                  & F.coalesce(F.arrays_overlap(roles, "_by_class"), F.lit(False))))
+    return (requests.join(held, "user_id", "left").join(given, ["action", "resource"], "left")
+            .join(by_class, "action", "left").withColumn("allowed", allowed).drop("_held", "_exact", "_by_class"))
 
 
 def covering_grants(requests: DataFrame, accounts: DataFrame, assignments: DataFrame,
@@ -94,13 +74,15 @@ def covering_grants(requests: DataFrame, accounts: DataFrame, assignments: DataF
             .join(grants, ["role", "action", "resource"]))
 
 
-def pair_with_every(left: DataFrame, right: DataFrame, buckets: int = 64) -> DataFrame:
+def pair_with_every(left: DataFrame, right: DataFrame, buckets: int | None = None) -> DataFrame:
     """Every (left row, right row) pair, for results that are such a product.
 
-    Right rows are spread over ``buckets`` by hash and each left row is
+    Right rows are spread over ``buckets`` (by default as many as shuffles have
+    partitions) by hash and each left row is
     replicated once per bucket, so an equi-join on the bucket spreads the
     product evenly over tasks without broadcasting either side.
     """
+    buckets = buckets or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     r = right.withColumn("_b", F.pmod(F.xxhash64(*right.columns), F.lit(buckets)))
     l = left.withColumn("_b", F.explode(F.sequence(F.lit(0).cast("long"),
                                                    F.lit(buckets - 1).cast("long"))))

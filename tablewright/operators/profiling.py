@@ -6,9 +6,9 @@ order, and the number of empty cells.  Values compare as raw text, so '1' and
 '1.0', or 'NA' and ' ', are different values.
 
 The table is unpivoted once into (column, value) pairs and reduced to distinct
-pairs, each with its first row position.  Every statistic comes from that
-reduced table; the sorted sample keeps only ``max_values`` per column and per
-partition before the final shuffle, so a column with as many values as rows
+pairs, each with its first row position, which are checkpointed.  Every
+statistic comes from that reduced table; the sorted sample keeps only
+``max_values`` per column and hash bucket before the final shuffle, so a column with as many values as rows
 never gathers in one task.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import guess_type
+from tablewright.session import checkpoint_root
 
 
 def unpivot_text(df: DataFrame, columns: list[str], position: str) -> DataFrame:
@@ -36,16 +37,20 @@ def column_profile(df: DataFrame, columns: list[str], position: str,
     Empty means null or ''.  Returns position, column_name, data_type,
     distinct_count, distinct_values, truncated and empty_count.
     """
+    checkpoint_root(df.sparkSession)
     cells = unpivot_text(df, columns, position)
     pairs = (cells.groupBy("column_index", "column_name", "value")
-             .agg(F.min("position").alias("first_pos"), F.count(F.lit(1)).alias("n")))
+             .agg(F.min("position").alias("first_pos"), F.count(F.lit(1)).alias("n")).checkpoint())
     empty = F.col("value").isNull() | (F.col("value") == "")
     stats = pairs.groupBy("column_index", "column_name").agg(
         F.min_by("value", "first_pos").alias("first_value"),
         F.count_if(~empty).alias("distinct_count"),
         F.coalesce(F.sum(F.when(empty, F.col("n"))), F.lit(0)).alias("empty_count"))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    near = Window.partitionBy("column_index", F.pmod(F.xxhash64("value"), F.lit(parts))).orderBy("value")
     order = Window.partitionBy("column_index").orderBy("value")
-    sample = (pairs.where(~empty).withColumn("_rank", F.row_number().over(order))
+    sample = (pairs.where(~empty).select("column_index", "value", F.row_number().over(near).alias("_near"))
+              .where(F.col("_near") <= max_values).withColumn("_rank", F.row_number().over(order))
               .where(F.col("_rank") <= max_values)
               .groupBy("column_index")
               .agg(F.array_join(F.array_sort(F.collect_list("value")), ", ").alias("distinct_values")))

@@ -3,8 +3,8 @@
 The log has one row per task attempt, but the shipper may deliver an attempt
 more than once (exact copies with the same ``attempt_id``).  A task instance is
 ``(dag_id, task_id, run_id)``; its last attempt has the highest try number,
-ties broken by the larger attempt id.  All reductions below are hash
-aggregations with map-side combining, so a pipeline that owns a large share of
+ties broken by the larger attempt id.  All reductions below combine on
+the map side, so a pipeline that owns a large share of
 the log does not pile up in one task.
 """
 

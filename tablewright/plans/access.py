@@ -23,9 +23,8 @@ def effective_permissions(spark: SparkSession, source: str) -> DataFrame:
 
 def access_audit(spark: SparkSession, source: str) -> DataFrame:
     """Every logged request labelled allowed or denied."""
-    perms = acl.principal_permissions(*_tables(spark, source))
     requests = read_table(spark, source, "access_requests")
-    return acl.label_requests(requests, perms).select(
+    return acl.label_requests(requests, *_tables(spark, source)).select(
         "request_id", "user_id", "action", "resource", "allowed")
 
 

@@ -22,6 +22,11 @@ def instances(spark: SparkSession, source: str) -> DataFrame:
     return tasklog.last_attempts(attempts(spark, source))
 
 
+def final_attempts(spark: SparkSession, source: str) -> DataFrame:
+    """Each task instance's last attempt.  Copies cannot change it, so the log is grouped as it is."""
+    return tasklog.last_attempts(read_table(spark, source, "task_runs")).drop("attempts")
+
+
 def task_final_state(spark: SparkSession, source: str) -> DataFrame:
     """One row per task instance with its attempt count and last attempt."""
     return instances(spark, source).select(
@@ -39,7 +44,7 @@ def sla_policy_resolve(spark: SparkSession, source: str) -> DataFrame:
 def sla_misses(spark: SparkSession, source: str,
                as_of: datetime = tasklog.DEFAULT_AS_OF) -> DataFrame:
     """Task instances of scheduled runs not finished by run start plus SLA."""
-    status = tasklog.sla_status(instances(spark, source), read_table(spark, source, "sla_policy"),
+    status = tasklog.sla_status(final_attempts(spark, source), read_table(spark, source, "sla_policy"),
                                 as_of)
     return status.where("missed").select("dag_id", "task_id", "run_id", "scheduled_ts",
                                          "sla_seconds", "deadline_ts", "end_ts", "state")
@@ -48,7 +53,7 @@ def sla_misses(spark: SparkSession, source: str,
 def sla_miss_report(spark: SparkSession, source: str,
                     as_of: datetime = tasklog.DEFAULT_AS_OF) -> DataFrame:
     """One readable line per SLA miss, with expected and actual duration."""
-    status = tasklog.sla_status(instances(spark, source), read_table(spark, source, "sla_policy"),
+    status = tasklog.sla_status(final_attempts(spark, source), read_table(spark, source, "sla_policy"),
                                 as_of)
     actual = seconds_between("start_ts", "end_ts")
     return status.where("missed").select(
@@ -109,14 +114,14 @@ def failure_alerts(spark: SparkSession, source: str, outbox: str | None = None)
     read back from it.
     """
     outbox = outbox or run_folder(spark, "failure_alerts")
-    alerts = failure_alert_rows(instances(spark, source))
+    alerts = failure_alert_rows(final_attempts(spark, source))
     alerts.write.mode("append").parquet(outbox)
     return spark.read.schema(alerts.schema).parquet(outbox)
 
 
 def task_state_counts(spark: SparkSession, source: str) -> DataFrame:
     """Task instances per pipeline and final state (null state is its own group)."""
-    return instances(spark, source).groupBy("dag_id", "state").agg(
+    return final_attempts(spark, source).groupBy("dag_id", "state").agg(
         F.count(F.lit(1)).alias("instances"))
 
 
@@ -132,7 +137,7 @@ def retry_recoveries(spark: SparkSession, source: str) -> DataFrame:
 def sla_miss_rate_by_dag(spark: SparkSession, source: str,
                          as_of: datetime = tasklog.DEFAULT_AS_OF) -> DataFrame:
     """Share of SLA-bound scheduled task instances that missed, per pipeline."""
-    status = tasklog.sla_status(instances(spark, source), read_table(spark, source, "sla_policy"),
+    status = tasklog.sla_status(final_attempts(spark, source), read_table(spark, source, "sla_policy"),
                                 as_of)
     return status.groupBy("dag_id").agg(
         F.count(F.lit(1)).alias("eligible"), F.count_if("missed").alias("misses")
@@ -141,7 +146,7 @@ def sla_miss_rate_by_dag(spark: SparkSession, source: str,
 
 def dag_run_spans(spark: SparkSession, source: str) -> DataFrame:
     """First start, last end and delays of every pipeline run."""
-    spans = attempts(spark, source).groupBy("dag_id", "run_id").agg(
+    spans = read_table(spark, source, "task_runs").groupBy("dag_id", "run_id").agg(
         F.max("run_type").alias("run_type"), F.max("scheduled_ts").alias("scheduled_ts"),
         F.count_distinct("task_id").alias("tasks"),
         F.min("start_ts").alias("first_start_ts"), F.max("end_ts").alias("last_end_ts"))

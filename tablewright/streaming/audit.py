@@ -20,11 +20,9 @@ def start_access_audit(spark: SparkSession, input_path: str, tables: str, audit:
     Accounts, role assignments and grants are those that ``tables`` holds when
     the stream starts; restart it from its checkpoint to apply changed grants.
     """
-    perms = acl.principal_permissions(read_table(spark, tables, "accounts"),
-                                      read_table(spark, tables, "user_roles"),
-                                      read_table(spark, tables, "role_grants"))
+    rights = [read_table(spark, tables, name) for name in ("accounts", "user_roles", "role_grants")]
     requests = stream_table(spark, input_path, "access_requests", max_files_per_trigger)
-    labelled = acl.label_requests(requests, perms).select(*AUDIT_COLUMNS)
+    labelled = acl.label_requests(requests, *rights).select(*AUDIT_COLUMNS)
     return start(labelled, audit, checkpoint, available_now=available_now)
 
 
