@@ -1,13 +1,16 @@
 """Remove long byte strings that occurred earlier, by merging sorted suffixes.
 
 Every string of 100 bytes holds an anchor: the 32 bytes in it with the smallest
-hash, which equal strings choose alike.  Only anchors that repeat are sorted.
+hash, which equal strings choose alike.  Pieces that very many texts share come
+last in that choice, so a common line does not gather all that surrounds it at
+one anchor.  Only anchors that repeat are sorted.
 Each batch of texts sorts the suffixes that start at them, followed by what
 stands before them, into runs, and sends each suffix without the bytes that it
 shares with the one before.  A loser tree merges the runs of a bucket; every
 player carries the length of its common prefix with the last winner, so bytes
 known to be equal are never compared again.  Suffixes that share an anchor come
-out side by side, where the strings around them are compared by position.
+out side by side, where the strings around them are compared by position.  Of
+equal suffixes in a batch only the first is merged; the others surely repeat it.
 """
 
 from __future__ import annotations
@@ -22,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from tablewright.llm.arrow_text import BATCH_BYTES, binary_array, groups, map_texts, text_buffers
-from tablewright.llm.repeats import FOUND, bucket_count, by_document, identified, repeated_places, unpack, with_found
+from tablewright.llm.repeats import (BUCKET_TEXT, FOUND, bucket_count, by_document, identified, repeated_places, unpack,
+                                     with_found)
 from tablewright.llm.substring_dedup import smallest_inside
 from tablewright.llm.words import WordHasher
 from tablewright.session import checkpoint_root
@@ -31,19 +35,52 @@ STRING_BYTES = 100
 ANCHOR_BYTES = 32
 # Suffixes take more room than hashes, so each bucket of the search for anchors is merged as so many.
 MERGES = 4
+# A piece is common if it stands COMMON times in a sample of at most about SAMPLE_BYTES, from the first
+# SAMPLE_TEXT bytes of texts.  The sample only guides the choice of anchors: any choice finds the same strings.
+SAMPLE_BYTES = 8 << 20
+SAMPLE_TEXT = 64 << 10
+COMMON = 16
+# Common pieces are known by so many upper bits of their hashes; a chance match does no harm.
+COMMON_BITS = 22
 RUNS = "bucket long, suffixes binary, lengths binary, facts binary"
 KEPT = StructType([StructField("n_bytes", LongType()), StructField("n_removed", LongType()),
                    StructField("n_spans", LongType()), StructField("kept", BinaryType())])
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray, hasher: WordHasher) -> tuple[np.ndarray, ...]:
-    """Anchor hashes and places with the first and last string start that each serves, and its text's index."""
+def piece_hashes(data: np.ndarray, hasher: WordHasher) -> np.ndarray:
+    starts = np.arange(max(len(data) - ANCHOR_BYTES + 1, 0))
+    return hasher(data, starts, starts + ANCHOR_BYTES)
+
+
+def common_pieces(data: np.ndarray) -> np.ndarray:
+    """The upper bits of the hashes of pieces that stand often in ``data``."""
+    upper = piece_hashes(data, WordHasher()) >> np.uint64(64 - COMMON_BITS)
+    return np.flatnonzero(np.bincount(upper.astype(np.int64)) >= COMMON)
+
+
+def sampled_common_pieces(docs: DataFrame, buckets: int) -> np.ndarray:
+    sample = docs.sample(SAMPLE_BYTES / (buckets * BUCKET_TEXT), 1).select(F.substring("text", 1, SAMPLE_TEXT).alias("text"))
+    return common_pieces(text_buffers(sample.toArrow()["text"].combine_chunks())[0])
+
+
+def common_table(common: np.ndarray) -> np.ndarray:
+    table = np.zeros(1 << COMMON_BITS, bool)
+    table[common] = True
+    return table
+
+
+def anchors(data: np.ndarray, offsets: np.ndarray, hasher: WordHasher, common: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Anchor hashes and places with the first and last string start that each serves, and its text's index.
+
+    ``common`` tells for the upper bits of a hash whether its piece is taken only where there is no other.
+    """
     none = np.zeros(0, np.int64)
     count = len(data) - STRING_BYTES + 1
     if count <= 0:
         return none.astype(np.uint64), none, none, none, none
-    starts = np.arange(len(data) - ANCHOR_BYTES + 1)
-    hashes = hasher(data, starts, starts + ANCHOR_BYTES)
+    hashes = piece_hashes(data, hasher)
+    last_choice = common[(hashes >> np.uint64(64 - COMMON_BITS)).astype(np.int64)]
+    hashes = hashes >> np.uint64(1) | last_choice.astype(np.uint64) << np.uint64(63)
     at = smallest_inside(hashes, STRING_BYTES - ANCHOR_BYTES + 1)[:count]
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     inside = np.flatnonzero(row[:count] == row[STRING_BYTES - 1:])
@@ -53,13 +90,15 @@ def anchors(data: np.ndarray, offsets: np.ndarray, hasher: WordHasher) -> tuple[
     return hashes[at[head]], at[head], inside[head], inside[last], row[head]
 
 
-def anchor_keys():
-    hasher = WordHasher()
+def anchor_keys(common: np.ndarray):
+    def start():
+        hasher, table = WordHasher(), common_table(common)
 
-    def find(data: np.ndarray, offsets: np.ndarray, earlier):
-        hashes, at, _, _, row = anchors(data, offsets, hasher)
-        return hashes, row, at - offsets[row]
-    return find
+        def find(data: np.ndarray, offsets: np.ndarray, earlier):
+            hashes, at, _, _, row = anchors(data, offsets, hasher, table)
+            return hashes, row, at - offsets[row]
+        return find
+    return start
 
 
 def common_prefix(a: bytes, b: bytes, known: int) -> int:
@@ -109,10 +148,14 @@ def merge_runs(runs: list[list[tuple[bytes, int, int]]]) -> Iterator[tuple[int,
             node //= 2
 
 
-def sorted_runs(buckets: int):
-    """For each batch of texts and bucket, the sorted, front-coded suffixes at repeated anchors."""
+def sorted_runs(buckets: int, common: np.ndarray):
+    """For each batch of texts and bucket, the sorted, front-coded suffixes at repeated anchors.
+
+    Equal suffixes of a batch are one entry.  The spans of all but the first are
+    repeats whatever other batches hold; they travel in buckets below zero.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
+        hasher, table = WordHasher(), common_table(common)
         for batch in batches:
             data, offsets = text_buffers(batch.column(2))
             ranks, prints = batch.column(0).to_numpy(), batch.column(1).to_numpy()
@@ -121,7 +164,7 @@ def sorted_runs(buckets: int):
                 for a, b in groups(offsets[top:bottom + 1]):
                     a, b = a + top, b + top
                     own, cuts = data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
-                    hashes, at, first, last, row = anchors(own, cuts, hasher)
+                    hashes, at, first, last, row = anchors(own, cuts, hasher, table)
                     known = np.zeros(len(own) + 1, bool)
                     known[np.concatenate([unpack(x) + s for x, s in zip(batch.column(3)[a:b], cuts)])] = True
                     keep = known[at]
@@ -132,17 +175,26 @@ def sorted_runs(buckets: int):
                     for bucket, p, i, j, rank, mark, where in facts:
                         suffix = text[p:j + STRING_BYTES] + text[i:p][::-1]
                         found.setdefault(bucket, []).append((suffix, p - i, p - j, rank, mark, where))
-                rows = []
+                rows, again = [], []
                 for bucket, entries in found.items():
                     entries.sort()
-                    before, parts, lengths = b"", [], []
-                    for suffix, *_ in entries:
+                    before, parts, lengths, facts = b"", [], [], []
+                    for suffix, *own in entries:
+                        if facts and suffix == before and own[:2] == facts[-1][:2]:
+                            if own != facts[-1]:
+                                back, ahead, rank, mark, where = own
+                                again.append((rank, mark, where - back, where - ahead + STRING_BYTES))
+                            continue
+                        facts.append(own)
                         shared = common_prefix(before, suffix, 0)
                         parts.append(suffix[shared:])
                         lengths.append((shared, len(suffix) - shared))
                         before = suffix
                     rows.append((bucket, pa.compress(b"".join(parts), "zstd", asbytes=True), np.array(lengths, np.uint16).T.tobytes(),
-                                 np.array([e[1:] for e in entries], np.int64).T.tobytes()))
+                                 np.array(facts, np.int64).T.tobytes()))
+                if again:
+                    bucket = hash((int(ranks[top]), int(prints[top]))) % buckets
+                    rows.append((-1 - bucket, b"", b"", np.array(again, np.int64).T.tobytes()))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if i == 0 else pa.binary()) for i, c in enumerate(zip(*rows))],
                                                      names=["bucket", "suffixes", "lengths", "facts"])
@@ -175,6 +227,9 @@ def repeated_strings(members: list[tuple]) -> Iterator[tuple[int, int, int, int]
 
 
 def merge_bucket(table: pa.Table) -> pa.Table:
+    if table["bucket"][0].as_py() < 0:
+        rank, mark, *span = np.concatenate([np.frombuffer(x.as_py(), np.int64).reshape(4, -1) for x in table["facts"]], axis=1)
+        return by_document(rank, mark, np.column_stack(span).astype(np.uint32))
     facts = [np.frombuffer(x.as_py(), np.int64).reshape(5, -1) for x in table["facts"]]
     starts = np.cumsum([0] + [f.shape[1] for f in facts]).tolist()
     before, after, rank, mark, place = (array("q", row.tobytes()) for row in np.concatenate(facts, axis=1))
@@ -222,10 +277,11 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
     checkpoint_root(docs.sparkSession)
     docs = identified(docs, key, text)
     buckets = bucket_count(docs)
-    found = repeated_places(docs, anchor_keys, buckets, only_later=False).checkpoint()
+    common = sampled_common_pieces(docs, buckets)
+    found = repeated_places(docs, anchor_keys(common), buckets, only_later=False).checkpoint()
     # Both joins ask for the same columns of ``docs``, so Spark exchanges the texts once.
     runs = (with_found(docs, found).where("found is not null").select("doc_rank", "doc_print", "text", "found", "key")
-            .mapInArrow(sorted_runs(MERGES * buckets), RUNS))
+            .mapInArrow(sorted_runs(MERGES * buckets, common), RUNS))
     spans = (runs.groupBy("bucket").applyInArrow(merge_bucket, FOUND)
              .groupBy("doc_rank", "doc_print").agg(F.collect_list("places").alias("found")))
     rest = map_texts(with_found(docs, spans), ["text", "found"], ["key"], KEPT, lambda: keep_rest)

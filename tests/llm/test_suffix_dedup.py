@@ -1,4 +1,8 @@
 import random
+from collections import Counter
+
+import numpy as np
+import pyarrow as pa
 
 from tablewright.llm import suffix_dedup
 from tests.llm.test_substring_dedup import made_up_corpus
@@ -41,3 +45,44 @@ def test_removed_bytes_equal_a_search_by_hand(spark):
     got = suffix_dedup.remove_repeated_strings(frame).collect()
     assert sorted((tuple(r[:4]) + (bytes(r.kept),) for r in got), key=str) == by_hand(docs)
     assert suffix_dedup.remove_repeated_strings(frame.limit(0)).count() == 0
+
+
+def runs_of(texts, common):
+    """The merge's input for one batch in which every place counts as repeated."""
+    everywhere = [[np.arange(len(t), dtype=np.uint32).tobytes()] for t in texts]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array([0] * len(texts)), pa.array([t.encode() for t in texts]),
+                                        pa.array(everywhere, pa.list_(pa.binary()))], names=["doc_rank", "doc_print", "text", "found"])
+    return pa.Table.from_batches(suffix_dedup.sorted_runs(1, common)(iter([batch])))
+
+
+def test_copies_in_a_batch_are_merged_once():
+    text = "".join(random.Random(3).choices("abcdefgh", k=400))
+    none = np.zeros(0, np.int64)
+
+    def merged(copies):
+        table = runs_of([text] * copies, none)
+        return sum(len(f.as_py()) for b, f in zip(table["bucket"], table["facts"]) if b.as_py() >= 0)
+    assert merged(50) == merged(1) > 0
+
+
+def test_a_common_line_does_not_gather_its_surroundings():
+    rng = random.Random(4)
+    line = "".join(rng.choices("abcdefgh", k=90))
+    texts = ["".join(rng.choices("ijklmnop", k=200)) + line + "".join(rng.choices("ijklmnop", k=200)) for _ in range(300)]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    offsets = np.arange(len(texts) + 1) * len(texts[0])
+
+    def largest(common):
+        hashes, *_ = suffix_dedup.anchors(data, offsets, suffix_dedup.WordHasher(), suffix_dedup.common_table(common))
+        return max(Counter(hashes.tolist()).values())
+    assert largest(np.zeros(0, np.int64)) > 100
+    assert largest(suffix_dedup.common_pieces(data)) < suffix_dedup.COMMON
+
+
+def test_common_pieces_do_not_change_the_result(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "SAMPLE_BYTES", 8 * suffix_dedup.BUCKET_TEXT)
+    docs = list(enumerate(made_up_corpus(8, 250)))
+    frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
+    assert len(suffix_dedup.sampled_common_pieces(suffix_dedup.identified(frame, "doc_id", "text"), 8)) > 0
+    got = suffix_dedup.remove_repeated_strings(frame).collect()
+    assert sorted((tuple(r[:4]) + (bytes(r.kept),) for r in got), key=str) == by_hand(docs)
