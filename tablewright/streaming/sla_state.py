@@ -22,8 +22,6 @@ STATE_SCHEMA = schema_of(
     "deadline_us BIGINT, scheduled_us BIGINT, sla_seconds BIGINT")
 # Last-attempt states after which an on-time end settles the instance.
 SETTLED = {"success", "failed", "upstream_failed", "skipped"}
-# How long a settled instance is remembered after its deadline, so late copies stay silent.
-FORGET_AFTER_US = 3 * 24 * 3600 * 1_000_000
 
 
 def _ts(us):
@@ -31,16 +29,17 @@ def _ts(us):
 
 
 def track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Follow one task instance's attempts; yield its miss at most once."""
+    """Follow one task instance's attempts; yield its miss at most once.
+
+    A settled instance has no timeout and is never forgotten, so copies stay
+    silent however late they arrive.
+    """
     dag_id, task_id, run_id = key
     if state.hasTimedOut:
         resolved, tn, aid, st, end_us, deadline_us, sched_us, sla = state.get
-        if resolved:
-            state.remove()
-            return
         state.update((True, tn, aid, st, end_us, deadline_us, sched_us, sla))
-        state.setTimeoutTimestamp(int(max(deadline_us // 1000 + FORGET_AFTER_US // 1000,
-                                          state.getCurrentWatermarkMs() + 1)))
+        if resolved:  # older checkpoints hold timeouts of settled instances
+            return
         yield pd.DataFrame([(dag_id, task_id, run_id, _ts(sched_us), sla, _ts(deadline_us),
                              _ts(end_us), st, "unfinished at deadline")],
                            columns=MISS_SCHEMA.fieldNames())
@@ -71,8 +70,8 @@ def track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
             resolved = True
             out = "unfinished at deadline"
     state.update((resolved, tn, aid, st, end_us, deadline_us, sched_us, sla))
-    due_ms = deadline_us // 1000 + (FORGET_AFTER_US // 1000 if resolved else 0)
-    state.setTimeoutTimestamp(int(max(due_ms, watermark_ms + 1)))
+    if not resolved:
+        state.setTimeoutTimestamp(int(max(deadline_us // 1000, watermark_ms + 1)))
     if out:
         yield pd.DataFrame([(dag_id, task_id, run_id, _ts(sched_us), sla, _ts(deadline_us),
                              _ts(end_us), st, out)], columns=MISS_SCHEMA.fieldNames())

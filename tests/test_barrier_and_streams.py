@@ -104,6 +104,24 @@ def test_stream_sla_misses_once_per_instance(spark):
     assert evident == [("late", "finished after deadline")]
 
 
+def test_a_miss_is_not_reported_again_by_a_copy_days_later(spark):
+    from tablewright.streaming import sla
+    from tests.builders import attempt
+    work = tempfile.mkdtemp(prefix="tw-sla-")
+    policy = write_tables(spark, {"sla_policy": [("d", None, 10)]})
+
+    def on_time(number, day):
+        return attempt(number, task=f"t{number}", scheduled=f"{day} 00:00:00", start=f"{day} 00:00:01",
+                       end=f"{day} 00:00:02", logged=f"{day} 00:00:03")
+    late = {"task": "late", "end": "2026-01-05 00:00:30"}
+    rows = [attempt(1, **late, logged="2026-01-05 00:00:31"), on_time(2, "2026-01-10"), on_time(3, "2026-01-11"),
+            attempt(1, **late, logged="2026-01-12 00:00:00")]
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], SCHEMAS["task_runs"]).write.parquet(f"{work}/in/f{i}")
+        run_to_end(sla.start_sla_misses_with_timeouts(spark, f"{work}/in/*", policy, f"{work}/sink", f"{work}/ck"))
+    assert [r["task_id"] for r in spark.read.parquet(f"{work}/sink").collect()] == ["late"]
+
+
 @pytest.mark.parametrize("name", ["sf001", "odd"])
 def test_stream_sla_misses_equal_the_batch_report(spark, request, name):
     from tablewright.streaming import sla
