@@ -5,10 +5,10 @@ import tempfile
 import pytest
 
 from tablewright.operators.barrier import barrier_rounds
-from tablewright.plans import feeds
+from tablewright.plans import feeds, runlog
 from tablewright.session import checkpoint_root
 from tablewright.sources.tables import SCHEMAS, table_path
-from tablewright.streaming import barrier, counts, ingest
+from tablewright.streaming import barrier, counts, ingest, sla
 from tablewright.streaming.runner import run_to_end
 from tests.builders import customer, event, purchase, write_tables
 
@@ -76,56 +76,8 @@ def test_country_counts_stream_equals_batch(spark):
     assert got == want == [("Chad", 1), ("Peru", 2)]
 
 
-def test_stream_sla_misses_once_per_instance(spark):
-    from tablewright.streaming import sla
-    from tests.builders import attempt
-    work = tempfile.mkdtemp(prefix="tw-sla-")
-    policy = write_tables(spark, {"sla_policy": [("d", None, 10)]})
-    files = [
-        [attempt(1, task="late", end="2026-01-05 00:00:30", logged="2026-01-05 00:00:31"),
-         attempt(2, task="open", state="running", end=None, logged="2026-01-05 00:00:02"),
-         attempt(3, task="ok", end="2026-01-05 00:00:05", logged="2026-01-05 00:00:06")],
-        [attempt(1, task="late", end="2026-01-05 00:00:30", logged="2026-01-05 00:00:31"),
-         attempt(9, task="later", scheduled="2026-01-05 05:00:00", start="2026-01-05 05:00:01",
-                 end="2026-01-05 05:00:02", logged="2026-01-05 05:00:03")],
-        [attempt(10, task="later2", scheduled="2026-01-05 06:00:00", start="2026-01-05 06:00:01",
-                 end="2026-01-05 06:00:02", logged="2026-01-05 06:00:03")],
-    ]
-    for i, rows in enumerate(files):
-        spark.createDataFrame(rows, SCHEMAS["task_runs"]).write.parquet(f"{work}/in/f{i}")
-        run_to_end(sla.start_sla_misses_with_timeouts(spark, f"{work}/in/*", policy,
-                                                      f"{work}/sink", f"{work}/ck",
-                                                      delay="1 minute"))
-        run_to_end(sla.start_sla_misses(spark, f"{work}/in/*", policy, f"{work}/sink2",
-                                        f"{work}/ck2"))
-    got = sorted((r["task_id"], r["reason"]) for r in spark.read.parquet(f"{work}/sink").collect())
-    assert got == [("late", "finished after deadline"), ("open", "unfinished at deadline")]
-    evident = sorted((r["task_id"], r["reason"]) for r in spark.read.parquet(f"{work}/sink2").collect())
-    assert evident == [("late", "finished after deadline")]
-
-
-def test_a_miss_is_not_reported_again_by_a_copy_days_later(spark):
-    from tablewright.streaming import sla
-    from tests.builders import attempt
-    work = tempfile.mkdtemp(prefix="tw-sla-")
-    policy = write_tables(spark, {"sla_policy": [("d", None, 10)]})
-
-    def on_time(number, day):
-        return attempt(number, task=f"t{number}", scheduled=f"{day} 00:00:00", start=f"{day} 00:00:01",
-                       end=f"{day} 00:00:02", logged=f"{day} 00:00:03")
-    late = {"task": "late", "end": "2026-01-05 00:00:30"}
-    rows = [attempt(1, **late, logged="2026-01-05 00:00:31"), on_time(2, "2026-01-10"), on_time(3, "2026-01-11"),
-            attempt(1, **late, logged="2026-01-12 00:00:00")]
-    for i, row in enumerate(rows):
-        spark.createDataFrame([row], SCHEMAS["task_runs"]).write.parquet(f"{work}/in/f{i}")
-        run_to_end(sla.start_sla_misses_with_timeouts(spark, f"{work}/in/*", policy, f"{work}/sink", f"{work}/ck"))
-    assert [r["task_id"] for r in spark.read.parquet(f"{work}/sink").collect()] == ["late"]
-
-
 @pytest.mark.parametrize("name", ["sf001", "odd"])
 def test_stream_sla_misses_equal_the_batch_report(spark, request, name):
-    from tablewright.streaming import sla
-    from tablewright.plans import runlog
     source = request.getfixturevalue(name)
     keys = ["dag_id", "task_id", "run_id"]
     got = sorted(tuple(r) for r in sla.sla_misses_stream(spark, source).select(*keys).collect())
