@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.joins import join_spread
+
 PUBLIC_ROLE = "Public"
 PIPELINE_CLASS = "DAGs"
 PIPELINE_PREFIX = "DAG:"
@@ -43,11 +45,13 @@ def effective_permissions(accounts: DataFrame, assignments: DataFrame,
 
 
 def label_requests(requests: DataFrame, accounts: DataFrame, assignments: DataFrame,
-                   grants: DataFrame) -> DataFrame:
+                   grants: DataFrame, busy_users: dict | None = None) -> DataFrame:
     """Add ``allowed`` to each request: does one of its roles hold a grant that covers it?
 
     Roles are gathered by user, and by action and resource, so no table of
     users and their permissions is built and the joins never multiply requests.
+    With ``busy_users``, as ``hot_keys`` finds them, the requests of each of these
+    users and the anonymous ones are spread over several tasks.
     """
     held = (user_roles(assignments).join(active_accounts(accounts), "user_id", "left_semi")
             .groupBy("user_id").agg(F.collect_list("role").alias("_held")))
@@ -57,7 +61,9 @@ def label_requests(requests: DataFrame, accounts: DataFrame, assignments: DataFr
     allowed = (F.coalesce(F.arrays_overlap(roles, "_exact"), F.lit(False))
                | (F.coalesce(F.col("resource").startswith(PIPELINE_PREFIX), F.lit(False))
                   & F.coalesce(F.arrays_overlap(roles, "_by_class"), F.lit(False))))
-    return (requests.join(held, "user_id", "left").join(given, ["action", "resource"], "left")
+    known = (requests.join(held, "user_id", "left") if busy_users is None
+             else join_spread(requests, held, "user_id", busy_users, "left"))
+    return (known.join(given, ["action", "resource"], "left")
             .join(by_class, "action", "left").withColumn("allowed", allowed).drop("_held", "_exact", "_by_class"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators import access as acl
+from tablewright.operators.joins import hot_keys
 from tablewright.sources.tables import read_table
 
 
@@ -24,7 +25,7 @@ def effective_permissions(spark: SparkSession, source: str) -> DataFrame:
 def access_audit(spark: SparkSession, source: str) -> DataFrame:
     """Every logged request labelled allowed or denied."""
     requests = read_table(spark, source, "access_requests")
-    return acl.label_requests(requests, *_tables(spark, source)).select(
+    return acl.label_requests(requests, *_tables(spark, source), busy_users=hot_keys(requests, "user_id")).select(
         "request_id", "user_id", "action", "resource", "allowed")
 
 

@@ -89,9 +89,7 @@ def cars_to_files(spark: SparkSession, source: str, out: str | None = None) -> D
     routed = saved.withColumn("route", route_label("condition", FILE_ROUTES))
     counts = {r["route"]: r["n"] for r in
               counts_per_route(routed, "route", list(FILE_ROUTES.values())).collect()}
-    (routed.where(F.col("route").isNotNull()).write.mode("overwrite")
-     .option("partitionOverwriteMode", "static").options(**CSV_OPTIONS)
-     .partitionBy("route").csv(f"{out}/routes"))
+    write_csv(routed.where(F.col("route").isNotNull()), f"{out}/routes", partition_by=["route"])
     for name, n in counts.items():
         if n == 0:
             write_csv(saved.limit(0), f"{out}/routes/route={name}")

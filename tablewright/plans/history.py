@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.cleaning import exact_line_total
+from tablewright.operators.joins import hot_keys, join_spread
 from tablewright.plans.feeds import clean_customer_rows, clean_purchase_rows
 from tablewright.plans.sqltext import CUSTOMERS_COMPLETE, PURCHASES_COMPLETE
 from tablewright.sources.tables import read_table
@@ -35,13 +36,14 @@ def purchases_with_customer_as_of(spark: SparkSession, source: str) -> DataFrame
 
     That is the record of the latest batch up to the purchase's own, else the
     customer's first.  A customer's records (one for each batch at most) travel
-    as one array, so the join is by id alone and never multiplies a purchase.
+    as one array, so the join is by id alone and never multiplies a purchase.  The
+    purchases of very frequent customers are spread over several tasks.
     """
     records = (record_per_batch(clean_customer_rows(spark, source), ["name", "email", "country"])
-               .groupBy(F.col("id").alias("known_id"))
+               .groupBy(F.col("id").alias("customer_id"))
                .agg(F.array_sort(F.collect_list(F.struct("batch", "record"))).alias("records")))
     purchases = clean_purchase_rows(spark, source)
-    joined = purchases.join(records, F.col("customer_id") == F.col("known_id"))
+    joined = join_spread(purchases, records, "customer_id", hot_keys(purchases, "customer_id"))
     earlier = F.filter("records", lambda r: r["batch"] <= F.col("batch"))
     current = F.coalesce(F.try_element_at(earlier, F.lit(-1)), F.col("records")[0])
     return joined.withColumn("current", current).select(

@@ -9,8 +9,12 @@ version by partition pruning.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewright.plans.feeds import (JOINED_COLUMNS, clean_customer_rows, clean_purchase_rows,
                                      join_customer_purchases)
@@ -21,6 +25,8 @@ from tablewright.sources.tables import SCHEMAS, read_table
 
 PURCHASES_DATASET = "purchases"
 JOINED_DATASET = "customer_purchases"
+# Versions published at the same time by one job.
+PUBLISHERS = 6
 
 
 def feed_versions(feed: DataFrame) -> list[int]:
@@ -65,55 +71,93 @@ def versioned_purchase_publish(spark: SparkSession, source: str, out: str | None
     return back.select("version", *SCHEMAS["purchase_feed"].fieldNames())
 
 
+def publish_claimed(rows: DataFrame, root: str, dataset: str, events_root: str, producer: str, least: int = 1) -> int:
+    """Publish ``rows`` as a version of their own, from ``least`` on, and return it.
+
+    The number is claimed before anything is written, so publishers that run at
+    the same time get different ones.  A publisher that fails leaves a gap.
+    """
+    spark = rows.sparkSession
+    version = versioned.claim_version(spark, root, least)
+    rows.write.parquet(f"{root}/version={version}")
+    versioned.append_events(versioned.version_events(spark, [version], dataset, [root], producer), events_root)
+    return version
+
+
+def at_once(job: Callable[[int], object], versions: list[int]) -> None:
+    """Run ``job`` for every version, several at a time; the first failure is raised."""
+    with ThreadPoolExecutor(PUBLISHERS) as pool:
+        list(pool.map(job, versions))
+
+
+def concurrent_publish(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
+    """Publish each batch's clean purchases as a version of its own, all at the same time; return all versions."""
+    out = out or run_folder(spark, "concurrent_publish")
+    rows = clean_purchase_rows(spark, source)
+    at_once(lambda batch: publish_claimed(rows.where(F.col("batch") == batch), f"{out}/snapshots", PURCHASES_DATASET,
+                                          f"{out}/dataset_events", "concurrent_publish"),
+            feed_versions(read_table(spark, source, "purchase_feed")))
+    return versioned.read_versions(spark, f"{out}/snapshots", SCHEMAS["purchase_feed"]).select(
+        "version", *SCHEMAS["purchase_feed"].fieldNames())
+
+
 def publish_next_version(spark: SparkSession, source: str, out: str | None = None, log: str | None = None,
                          dataset: str = "file:///lake/shared/purchases.csv") -> DataFrame:
     """Publish the clean purchases as the next version of ``dataset`` and read that version back.
 
     The version follows the highest one that ``dataset_events`` or ``log``, the
-    event table of earlier runs, announces.  Only its own folder is written, and
+    event table of earlier runs, announces, or one that another publisher to
+    ``out`` has claimed meanwhile.  Only its own folder is written, and
     its event goes to ``log``, by default a new table in ``out``.
     """
     out = out or run_folder(spark, "publish_next_version")
     events = read_table(spark, source, "dataset_events")
     if log:
         events = events.unionByName(versioned.read_events(spark, log))
-    version = versioned.next_version(events, dataset).first()[0]
-    rows = clean_purchase_rows(spark, source).withColumn("version", F.lit(version).cast("long"))
-    publish(rows, [version], f"{out}/snapshots", None, dataset, log or f"{out}/dataset_events", "publish_next_version")
+    version = publish_claimed(clean_purchase_rows(spark, source), f"{out}/snapshots", dataset, log or f"{out}/dataset_events",
+                              "publish_next_version", versioned.next_version(events, dataset).first()[0])
     back = versioned.read_version(spark, f"{out}/snapshots", SCHEMAS["purchase_feed"], version)
     return back.select(F.lit(version).cast("long").alias("version"), *SCHEMAS["purchase_feed"].fieldNames())
 
 
+def write_batches(feed: DataFrame, root: str) -> None:
+    """Save a feed in one folder for each batch, so that every version can be read without a copy of its own."""
+    feed.write.partitionBy("batch").parquet(root)
+
+
+def read_snapshot(spark: SparkSession, root: str, schema: StructType, version: int) -> DataFrame:
+    """Version ``version`` of a feed saved by ``write_batches``; folders of later batches are never read."""
+    return spark.read.schema(schema).parquet(root).where(F.col("batch") <= version).select(*schema.fieldNames())
+
+
 def join_one_version(spark: SparkSession, customers_root: str, purchases_root: str,
                      version: int) -> DataFrame:
-    """Join version ``version`` of published customer and purchase snapshots.
-
-    Only that version's folders are read.
-    """
-    customers = versioned.read_version(spark, customers_root, SCHEMAS["customer_feed"], version)
-    purchases = versioned.read_version(spark, purchases_root, SCHEMAS["purchase_feed"], version)
+    """Join version ``version`` of the saved customer and purchase feeds, reading nothing newer."""
+    customers = read_snapshot(spark, customers_root, SCHEMAS["customer_feed"], version)
+    purchases = read_snapshot(spark, purchases_root, SCHEMAS["purchase_feed"], version)
     return join_customer_purchases(customers, purchases)
 
 
 def versioned_join_publish(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Publish the customer-purchase join for every purchase-feed version.
 
-    Version v joins the clean rows of batches up to v on both sides.  Rather
-    than join each version separately, the clean feeds are joined once and
-    each joined row is copied to every version that holds both of its rows
-    (v >= the later of the two batches).  Each version goes to its own
-    folder with an event; the next version is the largest plus one.
+    The clean feeds are saved by batch.  Each version joins the batches up to it
+    and goes to its own folder with an event; several are published at a time.
     """
     out = out or run_folder(spark, "versioned_join")
+    write_batches(clean_customer_rows(spark, source), f"{out}/customers")
+    write_batches(clean_purchase_rows(spark, source), f"{out}/purchases")
     versions = feed_versions(read_table(spark, source, "purchase_feed"))
-    joined = join_customer_purchases(clean_customer_rows(spark, source),
-                                     clean_purchase_rows(spark, source), keep=["batch_x", "batch_y"])
-    per_version = spread_over_versions(joined, F.greatest("batch_x", "batch_y"), versions).drop(
-        "batch_x", "batch_y")
-    publish(per_version, versions, f"{out}/joined", None, JOINED_DATASET, f"{out}/dataset_events",
-            "versioned_join_publish")
-    back = versioned.read_versions(spark, f"{out}/joined", per_version.drop("version").schema)
-    return back.select("version", *JOINED_COLUMNS)
+
+    def publish_join(version: int) -> None:
+        joined = join_one_version(spark, f"{out}/customers", f"{out}/purchases", version)
+        joined.write.mode("overwrite").parquet(f"{out}/joined/version={version}")
+        versioned.append_events(versioned.version_events(spark, [version], JOINED_DATASET, [f"{out}/joined"],
+                                                         "versioned_join_publish"), f"{out}/dataset_events")
+
+    at_once(publish_join, versions)
+    schema = join_customer_purchases(*[spark.createDataFrame([], SCHEMAS[t]) for t in ("customer_feed", "purchase_feed")]).schema
+    return versioned.read_versions(spark, f"{out}/joined", schema).select("version", *JOINED_COLUMNS)
 
 
 # DuckDB cross-checks.

@@ -49,6 +49,9 @@ SCHEMAS: dict[str, StructType] = {
         "user_id BIGINT, ts TIMESTAMP, succeeded BOOLEAN"),
 }
 
+# (application, table, path) of tables found to have all their columns.
+_COMPLETE: set[tuple[str, str, str]] = set()
+
 # Columns of each feed in stored order, for jobs that name them.
 CUSTOMER_COLUMNS = [f.name for f in SCHEMAS["customer_feed"].fields]
 PURCHASE_COLUMNS = [f.name for f in SCHEMAS["purchase_feed"].fields]
@@ -64,13 +67,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from ``root`` with its declared schema.
 
     A declared column that the files lack is an error; Parquet would otherwise
-    fill it with nulls, and cleaning would then drop every row.
+    fill it with nulls, and cleaning would then drop every row.  Each path is
+    checked once in a session.
     """
-    stored = {c.lower() for c in spark.read.parquet(table_path(root, name)).columns}
-    absent = [c for c in SCHEMAS[name].fieldNames() if c.lower() not in stored]
-    if absent:
-        raise ValueError(f"table {name} lacks the columns {', '.join(absent)}")
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    path = table_path(root, name)
+    checked = (spark.sparkContext.applicationId, name, path)
+    if checked not in _COMPLETE:
+        stored = {c.lower() for c in spark.read.parquet(path).columns}
+        absent = [c for c in SCHEMAS[name].fieldNames() if c.lower() not in stored]
+        if absent:
+            raise ValueError(f"table {name} lacks the columns {', '.join(absent)}")
+        _COMPLETE.add(checked)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def stream_table(spark: SparkSession, path: str, name: str,

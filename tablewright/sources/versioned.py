@@ -9,12 +9,16 @@ listing.  Reading a version prunes every other folder at planning time.
 
 from __future__ import annotations
 
+import os
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.functions.schema import schema_of
-from tablewright.sources.csv import CSV_OPTIONS, write_csv
+from tablewright.sources.csv import CSV_OPTIONS
 from tablewright.sources.tables import SCHEMAS
 
 # Published versions are announced in the table that waiting consumers read.
@@ -65,20 +69,47 @@ def version_events(spark: SparkSession, versions: list[int], dataset: str, roots
 
 
 def append_events(events: DataFrame, events_root: str) -> None:
-    """Append dataset events to the event table at ``events_root``."""
-    events.select(*[f.name for f in EVENT_SCHEMA.fields]).write.mode("append").parquet(events_root)
+    """Append dataset events to the event table at ``events_root``; several jobs may do so at once."""
+    events.select(*EVENT_SCHEMA.fieldNames()).write.parquet(f"{events_root}/publish={uuid.uuid4().hex}")
 
 
 def read_events(spark: SparkSession, events_root: str) -> DataFrame:
-    return spark.read.schema(EVENT_SCHEMA).parquet(events_root)
+    return spark.read.schema(EVENT_SCHEMA).parquet(events_root).select(*EVENT_SCHEMA.fieldNames())
+
+
+def create_once(spark: SparkSession, path: str) -> bool:
+    """Create an empty file, or return false if it exists; of several callers exactly one gets true.
+
+    Local and Hadoop file systems decide this in one step.  On an object store it
+    takes a connector with conditional writes.
+    """
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(target.getParent())
+    if target.toUri().getScheme() in (None, "file") and files.getScheme() == "file":
+        try:
+            os.close(os.open(target.toUri().getPath(), os.O_CREAT | os.O_EXCL))
+        except FileExistsError:
+            return False
+        return True
+    try:
+        files.create(target, False).close()
+    except Py4JJavaError as error:
+        if files.exists(target):
+            return False
+        raise error
+    return True
+
+
+def claim_version(spark: SparkSession, root: str, least: int = 1) -> int:
+    """The smallest version from ``least`` on that no publisher to ``root`` has claimed, claimed for the caller."""
+    version = least
+    while not create_once(spark, f"{root}/_claims/{version}"):
+        version += 1
+    return version
 
 
 def next_version(events: DataFrame, dataset: str) -> DataFrame:
     """One row: the version the next publish of ``dataset`` gets (largest + 1, else 1)."""
     return (events.where(F.col("dataset") == dataset)
             .agg(F.coalesce(F.max("version") + 1, F.lit(1)).alias("next_version")))
-
-
-def publish_csv(df: DataFrame, path: str) -> None:
-    """Replace the CSV table at ``path`` (for example an object-store key)."""
-    write_csv(df, path, mode="overwrite")

@@ -93,14 +93,12 @@ def test_one_version_reads_only_its_folder(spark):
         "customer_feed": [customer(1, batch=1), customer(2, batch=2)],
         "purchase_feed": [purchase(10, 1, batch=1), purchase(11, 2, batch=2), purchase(12, 1, batch=2)]})
     out = tempfile.mkdtemp(prefix="tw-versions-")
-    both = versions.spread_over_versions(feeds.clean_customer_rows(spark, folder), F.col("batch"), [1, 2])
-    versioned.write_versions(both, f"{out}/c")
-    both = versions.spread_over_versions(feeds.clean_purchase_rows(spark, folder), F.col("batch"), [1, 2])
-    versioned.write_versions(both, f"{out}/p")
+    versions.write_batches(feeds.clean_customer_rows(spark, folder), f"{out}/c")
+    versions.write_batches(feeds.clean_purchase_rows(spark, folder), f"{out}/p")
     v1 = versions.join_one_version(spark, f"{out}/c", f"{out}/p", 1)
     v1.createOrReplaceTempView("one_version")
     plan = spark.sql("EXPLAIN SELECT * FROM one_version").first()[0]
-    assert "PartitionFilters: [isnotnull(version" in plan and "(version#" in plan
+    assert plan.count("PartitionFilters: [isnotnull(batch") == 2 and plan.count("(batch#") >= 2
     assert v1.count() == 1
     assert versions.join_one_version(spark, f"{out}/c", f"{out}/p", 2).count() == 3
     all_versions = versions.versioned_join_publish(spark, folder)
