@@ -6,87 +6,103 @@ holds every needed dataset the consumer fires at that event and the set
 empties.  One update is never enough for a two-dataset consumer; A A B fires
 once; A B B A fires twice.
 
-The batch form is exact and distributed:
-
-1. ``close(i)``: for every relevant event ``i`` of a consumer, the event at
-   which a round opened at ``i`` would fire, i.e. the latest of the next
-   occurrences of each needed dataset at or after ``i``.
-2. ``step(i)``: the first relevant event after ``close(i)``, where the next
-   round opens.
-3. Round openings are the chain ``first, step(first), ...``.  The chain is
-   found by pointer doubling: jump tables ``step^(2^k)`` are built by
-   self-joins, then the chain is expanded from the top level down, carrying
-   each opening's round number.  That is O(log n) joins, whatever the
-   length of one consumer's history.
+A consumer's history is cut into blocks of event ids that are replayed side by
+side.  Whatever is pending when a block begins, the round is completed by the
+first event of some dataset in the block, and all that follows depends on that
+event alone.  So a block is summed up by one row for each of its datasets, these
+rows are chained in order, and then each block is replayed from its true start.
 """
 
 from __future__ import annotations
 
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.sequences import next_marked
+# One task replays at most so many events of a consumer at a time.
+BLOCK_EVENTS = 1 << 16
+SUMMARY = ("consumer string, block long, needed long, dataset string, first_event long, fired long, pending array<string>, "
+           "opened long")
+START = "consumer string, block long, finished boolean, rounds long, pending array<string>, opened long"
+ROUNDS = "consumer string, round long, opened_event_id long, fired_event_id long"
 
 
 def required_datasets(subscriptions: DataFrame) -> DataFrame:
-    """Distinct (consumer, dataset) and each consumer's number of needed datasets."""
-    req = subscriptions.select("consumer", "dataset").distinct()
-    return req
+    """Distinct (consumer, dataset)."""
+    return subscriptions.select("consumer", "dataset").distinct()
 
 
 def relevant_events(events: DataFrame, required: DataFrame) -> DataFrame:
-    """(consumer, event_id, dataset, ts) for events of a dataset the consumer needs."""
-    return events.select("event_id", "dataset", "ts").join(required, "dataset")
-
-
-def close_and_step(relevant: DataFrame, required: DataFrame) -> DataFrame:
-    """Per relevant event: ``close`` (null if it never completes), the number of
-    needed datasets seen from it on (``seen``), ``needed``, and ``step``."""
-    needed = required.groupBy("consumer").agg(F.count(F.lit(1)).alias("needed"))
-    grid = (relevant.select("consumer", "event_id", F.col("dataset").alias("_ev_ds"))
-            .join(required.withColumnRenamed("dataset", "_need_ds"), "consumer")
-            .withColumn("_hit", F.col("_ev_ds") == F.col("_need_ds")))
-    nxt = next_marked(grid, ["consumer", "_need_ds"], "event_id", "_hit", "_next")
-    per_event = (nxt.groupBy("consumer", "event_id")
-                 .agg(F.max("_next").alias("_latest"), F.count("_next").alias("seen"))
-                 .join(needed, "consumer")
-                 .withColumn("close", F.when(F.col("seen") == F.col("needed"), F.col("_latest")))
-                 .drop("_latest"))
-    after = next_marked(relevant.select("consumer", "event_id").withColumn("_all", F.lit(True)),
-                        ["consumer"], "event_id", "_all", "_after", strict=True).drop("_all")
-    succ = after.select("consumer", F.col("event_id").alias("close"), F.col("_after").alias("step"))
-    return per_event.join(succ, ["consumer", "close"], "left")
-
-
-def round_openings(steps: DataFrame, firsts: DataFrame, checkpoint) -> DataFrame:
-    """Every round opening (consumer, event_id) with its 0-based round index.
-
-    ``steps`` has (consumer, event_id, step); ``firsts`` has (consumer,
-    event_id) of each consumer's first relevant event.  ``checkpoint`` cuts a
-    DataFrame's lineage (for example ``DataFrame.checkpoint``).
-    """
-    levels = []
-    jump = checkpoint(steps.select("consumer", F.col("event_id").alias("src"),
-                                   F.col("step").alias("dst")).where(F.col("dst").isNotNull()))
-    while True:
-        if jump.isEmpty():
-            break
-        levels.append(jump)
-        nxt = (jump.alias("a").join(jump.alias("b"), (F.col("a.consumer") == F.col("b.consumer"))
-                                    & (F.col("a.dst") == F.col("b.src")))
-               .select(F.col("a.consumer"), F.col("a.src"), F.col("b.dst")))
-        jump = checkpoint(nxt)
-    frontier = firsts.select("consumer", "event_id", F.lit(0).cast("long").alias("idx"))
-    for k in range(len(levels) - 1, -1, -1):
-        moved = (frontier.join(levels[k].withColumnRenamed("src", "event_id"),
-                               ["consumer", "event_id"])
-                 .select("consumer", F.col("dst").alias("event_id"),
-                         (F.col("idx") + F.lit(1 << k)).alias("idx")))
-        frontier = checkpoint(frontier.unionByName(moved))
-    return frontier
-
-
-def barrier_rounds(events: DataFrame, subscriptions: DataFrame, checkpoint) -> dict[str, DataFrame]:
+    """(consumer, needed, event_id, dataset, block) for events of a dataset the consumer needs."""
+    needed = required.groupBy("consumer").agg(F.count("*").alias("needed"))
+    return (events.select("event_id", "dataset").join(required.join(needed, "consumer"), "dataset")
+            .select("consumer", "needed", "event_id", "dataset", F.floor(F.col("event_id") / BLOCK_EVENTS).alias("block")))
+
+
+def replay(events: list[tuple[int, str]], needed: int, pending: set[str], opened: int | None) -> tuple[list, set, int | None]:
+    """The firings as (opened, fired) event ids, and what is pending after the events and since when."""
+    fired = []
+    for event, dataset in events:
+        if not pending:
+            opened = event
+        pending.add(dataset)
+        if len(pending) == needed:
+            fired.append((opened, event))
+            pending = set()
+    return fired, pending, opened if pending else None
+
+
+def in_order(frame: pd.DataFrame) -> list[tuple[int, str]]:
+    frame = frame.sort_values("event_id", kind="stable")
+    return list(zip(frame["event_id"].tolist(), frame["dataset"].tolist()))
+
+
+def summarise(frame: pd.DataFrame) -> pd.DataFrame:
+    """For the first event of each dataset in a block, what follows in the block if a round is completed there."""
+    events, consumer, block, needed = in_order(frame), frame["consumer"].iloc[0], frame["block"].iloc[0], int(frame["needed"].iloc[0])
+    firsts: dict[str, int] = {}
+    for place, (_, dataset) in enumerate(events):
+        firsts.setdefault(dataset, place)
+    out = []
+    for dataset, place in firsts.items():
+        fired, pending, opened = replay(events[place + 1:], needed, set(), None)
+        out.append((consumer, block, needed, dataset, events[place][0], len(fired), sorted(pending), opened))
+    return pd.DataFrame(out, columns=[c.split()[0] for c in SUMMARY.split(", ")]).astype({"opened": "Int64"})
+
+
+def chain(frame: pd.DataFrame) -> pd.DataFrame:
+    """The state in which each block of one consumer begins, and at last the state after all of them."""
+    out, rounds, pending, opened = [], 0, set(), None
+    consumer, needed = frame["consumer"].iloc[0], int(frame["needed"].iloc[0])
+    for block, own in frame.groupby("block", sort=True):
+        out.append((consumer, block, False, rounds, sorted(pending), opened))
+        opened = opened if pending else int(own["first_event"].min())
+        missing = own[~own["dataset"].isin(pending)]
+        if len(pending) + len(missing) < needed:
+            pending |= set(missing["dataset"])
+        else:
+            after = missing.loc[missing["first_event"].idxmax()]
+            rounds += 1 + int(after["fired"])
+            pending, opened = set(after["pending"]), None if pd.isna(after["opened"]) else int(after["opened"])
+    out.append((consumer, block + 1, True, rounds, sorted(pending), opened))
+    return pd.DataFrame(out, columns=[c.split()[0] for c in START.split(", ")]).astype({"opened": "Int64"})
+
+
+def firings(events: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
+    """The rounds that are completed in one block, which begins as ``start`` says."""
+    out = []
+    if len(events):
+        begin = start.iloc[0]
+        fired, _, _ = replay(in_order(events), int(events["needed"].iloc[0]), set(begin["pending"]),
+                             None if pd.isna(begin["opened"]) else int(begin["opened"]))
+        out = [(begin["consumer"], int(begin["rounds"]) + i + 1, *ids) for i, ids in enumerate(fired)]
+    return pd.DataFrame(out, columns=[c.split()[0] for c in ROUNDS.split(", ")])
+
+
+def barrier_rounds(events: DataFrame, subscriptions: DataFrame) -> dict[str, DataFrame]:
     """Run the barrier over a stored event log.
 
     Returns ``rounds`` (consumer, round, opened_event_id, fired_event_id) for
@@ -95,16 +111,14 @@ def barrier_rounds(events: DataFrame, subscriptions: DataFrame, checkpoint) -> d
     """
     required = required_datasets(subscriptions)
     relevant = relevant_events(events, required)
-    per_event = checkpoint(close_and_step(relevant, required))
-    firsts = relevant.groupBy("consumer").agg(F.min("event_id").alias("event_id"))
-    openings = round_openings(per_event.select("consumer", "event_id", "step"), firsts, checkpoint)
-    opened = openings.join(per_event, ["consumer", "event_id"])
-    rounds = opened.where(F.col("close").isNotNull()).select(
-        "consumer", (F.col("idx") + 1).alias("round"),
-        F.col("event_id").alias("opened_event_id"), F.col("close").alias("fired_event_id"))
-    waiting = opened.where(F.col("close").isNull()).select("consumer", F.col("seen").alias("updated"))
-    needed = required.groupBy("consumer").agg(F.count(F.lit(1)).alias("required"))
-    pending = (needed.join(waiting, "consumer", "left")
-               .select("consumer", F.coalesce("updated", F.lit(0)).cast("long").alias("updated"),
-                       "required"))
+    starts = (relevant.groupBy("consumer", "block").applyInPandas(summarise, SUMMARY)
+              .groupBy("consumer").applyInPandas(chain, START))
+    rounds = (relevant.groupBy("consumer", "block").cogroup(starts.where("NOT finished").groupBy("consumer", "block"))
+              .applyInPandas(firings, ROUNDS))
+    waiting = starts.where("finished").select("consumer", F.size("pending").cast("long").alias("updated"))
+    pending = (required.groupBy("consumer").agg(F.count("*").alias("required")).join(waiting, "consumer", "left")
+               .select("consumer", F.coalesce("updated", F.lit(0)).cast("long").alias("updated"), "required"))
     return {"rounds": rounds, "pending": pending}
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -10,18 +10,12 @@ from pyspark.sql import functions as F
 from tablewright.functions.time import seconds_between
 from tablewright.operators.barrier import barrier_rounds, required_datasets
 from tablewright.plans.sqltext import CUSTOMERS_COMPLETE, PURCHASES_COMPLETE
-from tablewright.session import checkpoint_root
 from tablewright.sources.tables import read_table
 
 
-def _checkpointer(spark: SparkSession):
-    checkpoint_root(spark)
-    return lambda df: df.checkpoint(eager=True)
-
-
 def barrier(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     return barrier_rounds(read_table(spark, source, "dataset_events"),
-                          read_table(spark, source, "subscriptions"), _checkpointer(spark))
+                          read_table(spark, source, "subscriptions"))
 
 
 def _with_ts(rounds: DataFrame, events: DataFrame, id_col: str, ts_col: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """The all-inputs barrier in batch and streaming form, and stream restarts."""
 
+import random
 import tempfile
 
 import pytest
 
+from tablewright.operators import barrier as replay
 from tablewright.operators.barrier import barrier_rounds
 from tablewright.plans import feeds, runlog
-from tablewright.session import checkpoint_root
 from tablewright.sources.tables import SCHEMAS, table_path
 from tablewright.streaming import barrier, counts, ingest, sla
 from tablewright.streaming.runner import run_to_end
@@ -14,13 +15,11 @@ from tests.builders import customer, event, purchase, write_tables
 
 
 def _rounds(spark, sequence, needs=("A", "B")):
-    events = [event(i + 1, d, at=f"2026-01-05 00:00:{i:02d}") for i, d in enumerate(sequence)]
+    events = [event(i + 1, d, at=f"2026-01-05 00:{i // 60:02d}:{i % 60:02d}") for i, d in enumerate(sequence)]
     subs = [("c", d) for d in needs] + [("solo", "A")]
     folder = write_tables(spark, {"dataset_events": events, "subscriptions": subs})
-    checkpoint_root(spark)
     out = barrier_rounds(spark.read.parquet(table_path(folder, "dataset_events")),
-                         spark.read.parquet(table_path(folder, "subscriptions")),
-                         lambda d: d.checkpoint())
+                         spark.read.parquet(table_path(folder, "subscriptions")))
     rounds = sorted((r["consumer"], r["round"], r["opened_event_id"], r["fired_event_id"])
                     for r in out["rounds"].collect())
     pending = {r["consumer"]: r["updated"] for r in out["pending"].collect()}
@@ -36,6 +35,19 @@ def test_barrier_cases(spark):
     assert pending == {"c": 1, "solo": 0}
 
 
+@pytest.mark.parametrize("events_in_block", [1, 3, 7])
+def test_blocks_are_chained_like_one_replay(spark, monkeypatch, events_in_block):
+    monkeypatch.setattr(replay, "BLOCK_EVENTS", events_in_block)
+    rng = random.Random(events_in_block)
+    for needs in ("AB", "ABCDE"):
+        sequence = "".join(rng.choice("ABCDEX" if rng.random() < 0.5 else "AB") for _ in range(120))
+        events = [(i + 1, d) for i, d in enumerate(sequence) if d in needs]
+        fired, left, _ = replay.replay(events, len(needs), set(), None)
+        got, pending, _ = _rounds(spark, sequence, needs)
+        assert got == [("c", i + 1, *ids) for i, ids in enumerate(fired)] and len(got) > 3
+        assert pending == {"c": len(left), "solo": 0}
+
+
 def test_stream_barrier_survives_a_restart(spark):
     work = tempfile.mkdtemp(prefix="tw-barrier-")
     subs = write_tables(spark, {"subscriptions": [("c", "A"), ("c", "B")]})
