@@ -40,7 +40,7 @@ def test_blocks_are_chained_like_one_replay(spark, monkeypatch, events_in_block)
     monkeypatch.setattr(replay, "BLOCK_EVENTS", events_in_block)
     rng = random.Random(events_in_block)
     for needs in ("AB", "ABCDE"):
-        sequence = "".join(rng.choice("ABCDEX" if rng.random() < 0.5 else "AB") for _ in range(120))
+        sequence = "".join(rng.choice("ABCDEX" if rng.random() < 0.5 else "AB") for _ in range(240))
         events = [(i + 1, d) for i, d in enumerate(sequence) if d in needs]
         fired, left, _ = replay.replay(events, len(needs), set(), None)
         got, pending, _ = _rounds(spark, sequence, needs)
