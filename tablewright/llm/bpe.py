@@ -13,12 +13,13 @@ The pieces are those of this pattern:
 from __future__ import annotations
 
 import base64
+import functools
 import heapq
 import os
-import unicodedata
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
@@ -34,9 +35,6 @@ LETTER, NUMBER, OTHER, SPACE, WHITE = range(5)
 # States: FRESH starts a piece with any character, BLANK waits for a word to
 # join, ONE_LEFT and TWO_LEFT are inside a contraction.
 FRESH, IN_LETTERS, IN_NUMBERS, IN_OTHER, BLANK, IN_GAP, ONE_LEFT, TWO_LEFT = range(8)
-# Code points of white space.
-WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
-               0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 CACHED_PIECES = 200_000
 SHORT_PIECE = 32
 BLOCK = 128
@@ -58,12 +56,19 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
+@functools.cache
 def class_table() -> np.ndarray:
-    """The class of every code point."""
-    kinds = {"L": LETTER, "N": NUMBER}
-    table = np.fromiter((kinds.get(unicodedata.category(chr(i))[0], OTHER)
-                         for i in range(0x110000)), np.uint8, 0x110000)
-    table[WHITE_SPACE] = WHITE
+    """The class of every code point, by the tokenizer library's own edition of Unicode.
+
+    Python's edition may be older and lack letters.  An encoding whose pattern is a
+    single class gives back just the characters of that class.
+    """
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    table = np.full(0x110000, OTHER, np.uint8)
+    for pattern, kind in ((r"\p{L}", LETTER), (r"\p{N}", NUMBER), (r"\s", WHITE)):
+        members = tiktoken.Encoding(pattern, pat_str=pattern, mergeable_ranks={bytes([i]): i for i in range(256)}, special_tokens={})
+        found = bytes(members.encode_ordinary(every)).decode("utf-8")
+        table[np.frombuffer(found.encode("utf-32-le"), np.uint32)] = kind
     table[32] = SPACE
     return table
 
@@ -225,9 +230,9 @@ def merge_long_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 class PieceCache(dict):
     """Encoded pieces, each as the little-endian 32-bit numbers of its tokens."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], table: PairTable):
         super().__init__()
-        self.ranks, self.table = ranks, PairTable(ranks)
+        self.ranks, self.table = ranks, table
         self.single = np.array([ranks[bytes([i])] for i in range(256)])
 
     def add(self, pieces: list[bytes]) -> None:
@@ -246,13 +251,19 @@ class PieceCache(dict):
                 self[piece] = np.array(merge_long_piece(piece, self.ranks), "<u4").tobytes()
 
 
-def encoder(content: bytes):
-    """A function from a column of texts to their token numbers and token end offsets."""
+def encoding_tables(content: bytes) -> tuple[dict[bytes, int], PairTable, np.ndarray]:
+    """What an encoder looks up: ranks, pairs and character classes; made once and sent to the tasks."""
     ranks = parse_ranks(content)
+    return ranks, PairTable(ranks), class_table()
+
+
+def encoder(tables: tuple[dict[bytes, int], PairTable, np.ndarray]):
+    """A function from a column of texts to their token numbers and token end offsets."""
+    ranks, pairs, classes = tables
     lengths = np.zeros(max(ranks.values()) + 1, np.int64)
     for token, rank in ranks.items():
         lengths[rank] = len(token)
-    classes, (step, starts), cache = class_table(), transition_tables(), PieceCache(ranks)
+    (step, starts), cache = transition_tables(), PieceCache(ranks, pairs)
     fours = four_step_table(step)
 
     def encode(column: pa.Array) -> list[pa.Array]:
@@ -312,7 +323,7 @@ def encode_texts(docs: DataFrame, rank_file: str, text: str = "text",
     Repeated rows are encoded alike and all kept; a column that is already named
     as an output is replaced.  ``rank_file`` is read where this function is called.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(load_ranks(rank_file))
+    shared = docs.sparkSession.sparkContext.broadcast(encoding_tables(load_ranks(rank_file)))
     return map_texts(docs, [text], docs.columns if carry is None else carry, ENCODED,
                      lambda: encoder(shared.value))
 

@@ -131,22 +131,46 @@ SCORE = StructType([StructField("score", DoubleType())])
 
 
 def sample(ids: DataFrame, most: int) -> DataFrame:
-    """At most ``most`` rows of a column ``id``, spread over all of them by hash."""
-    share = min(1.0, most / max(ids.count(), 1))
-    chance = F.pmod(F.xxhash64("id", F.lit(SEED)), F.lit(1_000_000))
-    return ids.where(chance < F.lit(int(share * 1_000_000))).limit(most) if share < 1 else ids
+    """The ``most`` rows of a column ``id`` with the smallest hashes, or all; the same ones each time.
+
+    A first cut by hash leaves somewhat more than that, whatever the size of the
+    table, so that no task has to order many rows.
+    """
+    rows = ids.count()
+    if rows <= most:
+        return ids
+    place = F.call_function("shiftrightunsigned", F.xxhash64("id", F.lit(SEED)), F.lit(1))
+    return ids.where(place < int(min(1.0, (1.5 * most + 100) / rows) * (2 ** 63 - 1))).orderBy(place, "id").limit(most)
+
+
+def estimate_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good texts among unlabelled ones.
+
+    A model tells the two samples apart on half of each.  On the other half, above
+    a high enough score nearly all unlabelled texts are good, and there the share
+    of all unlabelled texts over that of good texts is the prior.  The score is the
+    one where that ratio, with room for chance, is smallest.
+    """
+    if len(good) < 20 or len(unlabelled) < 20:
+        return 0.5
+    model = fit_quality(good[::2], unlabelled[::2], 0.5)
+    known, other = np.sort(model.score(good[1::2]))[::-1], np.sort(model.score(unlabelled[1::2]))
+    share = np.arange(1, len(known) + 1) / len(known)
+    above = 1 - np.searchsorted(other, known, "left") / len(other)
+    chance = len(known) ** -0.5 + len(other) ** -0.5
+    best = np.argmin((above + chance) / share)
+    return float(np.clip(above[best] / share[best], 0.01, 0.99))
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, usable: Column) -> QualityModel | None:
     """Fit on documents whose id passes ``usable`` (a condition on ``doc_id``).
 
     Trusted texts are those with ``quality`` 1, at most ``MAX_GOOD``; unlabelled
-    ones are at most ``MAX_UNLABELLED`` of all documents.  The class prior is the
-    share of ``quality`` 1 among all labels.  Gives None when there is no text of either kind.
+    ones are at most ``MAX_UNLABELLED`` of all documents.  Other labels are not
+    used; the class prior is estimated from these texts.  Gives None when there is
+    no text of either kind.
     """
-    marks = labels.where(usable & F.col("quality").isNotNull())
-    prior = marks.agg(F.avg(F.col("quality").cast("double"))).first()[0]
-    good = sample(marks.where("quality = 1").select(F.col("doc_id").alias("id")), MAX_GOOD)
+    good = sample(labels.where(usable & (F.col("quality") == 1)).select(F.col("doc_id").alias("id")), MAX_GOOD)
     every = sample(docs.where(usable).select(F.col("doc_id").alias("id")), MAX_UNLABELLED)
     # Both samples are bounded, so their ids can go to every task.
     chosen = good.withColumn("good", F.lit(True)).unionByName(every.withColumn("good", F.lit(False)))
@@ -158,7 +182,11 @@ def learn_quality(docs: DataFrame, labels: DataFrame, usable: Column) -> Quality
     is_good = rows["good"].to_numpy()
     if not is_good.any() or is_good.all():
         return None
-    return fit_quality(features[is_good], features[~is_good], prior)
+    # In an order of their own, so that equal inputs give equal models.
+    good, unlabelled = (own[np.lexsort(own.T)] for own in (features[is_good], features[~is_good]))
+    rng = np.random.default_rng(SEED)
+    good, unlabelled = rng.permutation(good), rng.permutation(unlabelled)
+    return fit_quality(good, unlabelled, estimate_prior(good, unlabelled))
 
 
 def score_texts(docs: DataFrame, model: QualityModel | None, text: str = "text",

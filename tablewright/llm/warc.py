@@ -16,13 +16,18 @@ from pyspark.sql import functions as F
 from tablewright.session import checkpoint_root, run_folder
 
 VERSION_LINE = "WARC/1.1\r\n"
+RESPONSE = "application/http;msgtype=response"
+# The profile of a revisit record whose payload is that of an earlier response.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Shorter payloads are stored again each time.
 REVISIT_BYTES = 100
 RECORD = "record_id STRING, type STRING, concurrent_to STRING, payload_digest STRING, payload BINARY"
 
 
-def record(kind: str, record_id: Column, headers: list[tuple[str, Column]], block: Column) -> Column:
-    """The text of one record; headers whose value is null are left out."""
+def record(kind: str, record_id: Column, content: str, headers: list[tuple[str, Column]], block: Column) -> Column:
+    """The text of one record, dated now; headers whose value is null are left out."""
+    now = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    headers = [("WARC-Date", now), ("Content-Type", F.lit(content)), *headers]
     lines = [F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")) for name, value in headers]
     return F.concat(
         F.lit(f"{VERSION_LINE}WARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:"), record_id, F.lit(">\r\n"),
@@ -56,12 +61,13 @@ def write_archive(pages: DataFrame, path: str) -> None:
     response = F.concat(F.lit("<urn:uuid:"), F.col("response id"), F.lit(">"))
     target = ("WARC-Target-URI", header_value("url"))
     digest = ("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest")))
-    captured = F.when(F.col("revisit"), record("revisit", F.col("response id"), [target, digest], http)).otherwise(
-        record("response", F.col("response id"), [target, digest], F.concat(http, F.col("body"))))
-    request = record("request", F.col("request id"), [target, ("WARC-Concurrent-To", response)],
+    captured = F.when(F.col("revisit"), record("revisit", F.col("response id"), RESPONSE, [
+        ("WARC-Profile", F.lit(SAME_PAYLOAD)), target, digest], http)).otherwise(
+        record("response", F.col("response id"), RESPONSE, [target, digest], F.concat(http, F.col("body"))))
+    request = record("request", F.col("request id"), "application/http;msgtype=request", [target, ("WARC-Concurrent-To", response)],
                      F.lit("GET / HTTP/1.1\r\n\r\n"))
     fields = F.coalesce(F.concat(F.lit("page-id: "), F.col("page_id").cast("string"), F.lit("\r\n")), F.lit(""))
-    metadata = record("metadata", F.col("metadata id"), [("WARC-Concurrent-To", response)], fields)
+    metadata = record("metadata", F.col("metadata id"), "application/warc-fields", [("WARC-Concurrent-To", response)], fields)
     records = rows.select(F.explode(F.array(request, captured, metadata)).alias("record"))
     # The text writer ends every value with a line feed, which is each record's last byte.
     (records.select(F.left("record", F.length("record") - 1).alias("value"))

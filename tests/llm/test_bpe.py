@@ -26,13 +26,23 @@ def test_tokens_equal_those_of_the_tokenizer_library(library):
     rng = random.Random(5)
     alphabet = "ab'strevmld  \n\t1é!Ω中 "
     texts = ODD + ["".join(rng.choices(alphabet, k=rng.randint(1, 60))) for _ in range(3000)]
-    encode = bpe.encoder(bpe.load_ranks(bpe.default_rank_file()))
+    encode = bpe.encoder(bpe.encoding_tables(bpe.load_ranks(bpe.default_rank_file())))
     ids, ends = encode(pa.array(texts))
     for text, own, stop in zip(texts, ids.to_pylist(), ends.to_pylist()):
         assert list(memoryview(own).cast("I")) == library.encode_ordinary(text), repr(text)
         assert not own or memoryview(stop).cast("I")[-1] == len(text.encode())
 
 
+def test_every_character_is_classed_as_the_tokenizer_library_does(library):
+    """Between two letters, a letter joins both, white space or a number parts them in its own way."""
+    encode = bpe.encoder(bpe.encoding_tables(bpe.load_ranks(bpe.default_rank_file())))
+    points = [*range(1, 0xD800), *range(0xE000, 0x110000)]
+    texts = ["".join(f"a{chr(p)}'s1{chr(p)}2!{chr(p)}!" for p in points[i:i + 500]) for i in range(0, 0x33000, 500)]
+    ids, _ = encode(pa.array(texts))
+    for text, own in zip(texts, ids.to_pylist()):
+        assert list(memoryview(own).cast("I")) == library.encode_ordinary(text), hex(ord(text[1]))
+
+
 def test_round_trip_of_odd_rows(spark):
     rows = [(i, t, "x") for i, t in enumerate(ODD)] + [(1, " ", "x"), (None, None, None)]
     docs = spark.createDataFrame(rows, "id long, text string, Token_Ids string")

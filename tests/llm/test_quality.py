@@ -13,6 +13,25 @@ def test_held_out_labels_are_predicted(spark, sf001):
     assert len(tested) > 50 and sum(tested) >= 0.93 * len(tested)
 
 
+def test_good_labels_alone_are_enough_and_scores_repeat(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{sf001}/labels.parquet").where("quality = 1")
+    known = {r.doc_id: r.quality for r in spark.read.parquet(f"{sf001}/labels.parquet").collect()}
+    runs = [quality.score_texts(part, quality.learn_quality(part, labels, ~quality.is_held_out()), carry=["doc_id"]).collect()
+            for part in (docs, docs.repartition(7))]
+    first, again = ({r.doc_id: r.score for r in run} for run in runs)
+    assert first == again
+    right = [(first[i] >= quality.GOOD_SCORE) == bool(q) for i, q in known.items() if i in first]
+    assert sum(right) >= 0.93 * len(right)
+
+
+def test_samples_are_never_empty(spark):
+    ids = spark.range(3_000_000)
+    assert quality.sample(ids, 2).count() == 2
+    assert quality.sample(ids, 500).collect() == quality.sample(ids.repartition(5), 500).collect()
+    assert quality.sample(ids.limit(3), 5).count() == 3
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 9), (1, None, 9), (None, "", 9), (3, "word " * 50_000, 9), (4, "a", 9)],
                                  "doc_id long, text string, Score int")

@@ -1,4 +1,7 @@
+import gzip
 import hashlib
+import re
+from datetime import datetime, timedelta, timezone
 
 from tablewright.llm import warc
 
@@ -29,6 +32,19 @@ def test_pages_survive_the_round_trip(spark, tmp_path):
     assert sorted((tuple(r) for r in got.collect()), key=str) == by_hand(pages)
 
 
+def test_records_have_the_headers_that_the_standard_requires(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "http://a/1", "z" * 300), (2, None, "z" * 300), (3, "http://a/3", None)],
+                                  "page_id long, url string, html string")
+    warc.write_archive(pages, str(tmp_path / "a"))
+    text = "".join(gzip.open(f, "rt", newline="").read() for f in sorted((tmp_path / "a").glob("*.gz")))
+    records = [dict(line.split(": ", 1) for line in part.split("\r\n\r\n")[0].split("\r\n")) for part in text.split(warc.VERSION_LINE)[1:]]
+    assert sorted(r["WARC-Type"] for r in records) == ["metadata"] * 3 + ["request"] * 3 + ["response"] * 2 + ["revisit"]
+    for r in records:
+        assert re.fullmatch(r"<urn:uuid:[0-9a-f-]{36}>", r["WARC-Record-ID"]) and int(r["Content-Length"]) >= 0
+        assert abs(datetime.fromisoformat(r["WARC-Date"]) - datetime.now(timezone.utc)) < timedelta(hours=1)
+        assert r["Content-Type"].startswith("application/") and ("WARC-Profile" in r) == (r["WARC-Type"] == "revisit")
+
+
 def test_repeated_rows_and_empty_tables(spark, tmp_path):
     schema = "page_id long, url string, html string"
     warc.write_archive(spark.createDataFrame([(1, "u", "z" * 300)] * 2 + [(None, None, "z" * 300)], schema), str(tmp_path / "a"))
