@@ -73,10 +73,18 @@ def summarise(frame: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=[c.split()[0] for c in SUMMARY.split(", ")]).astype({"opened": "Int64"})
 
 
-def chain(frame: pd.DataFrame) -> pd.DataFrame:
-    """The state in which each block of one consumer begins, and at last the state after all of them."""
-    out, rounds, pending, opened = [], 0, set(), None
-    consumer, needed = frame["consumer"].iloc[0], int(frame["needed"].iloc[0])
+def chain(frame: pd.DataFrame, before: pd.DataFrame) -> pd.DataFrame:
+    """The state in which each block of one consumer begins, and at last the state after all of them.
+
+    ``before`` holds the state at first, if there is any.
+    """
+    out, rounds, pending, opened, block = [], 0, set(), None, -1
+    if len(before):
+        begin = before.iloc[0]
+        rounds, pending = int(begin["rounds"]), set(begin["pending"])
+        opened = None if pd.isna(begin["opened"]) else int(begin["opened"])
+    consumer = (frame if len(frame) else before)["consumer"].iloc[0]
+    needed = int(frame["needed"].iloc[0]) if len(frame) else 0
     for block, own in frame.groupby("block", sort=True):
         out.append((consumer, block, False, rounds, sorted(pending), opened))
         opened = opened if pending else int(own["first_event"].min())
@@ -102,6 +110,21 @@ def firings(events: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=[c.split()[0] for c in ROUNDS.split(", ")])
 
 
+def block_starts(relevant: DataFrame, before: DataFrame) -> DataFrame:
+    """The state at the beginning of every block and, marked ``finished``, after each consumer's last event.
+
+    ``before`` has the finished states of the events before these.
+    """
+    summaries = relevant.groupBy("consumer", "block").applyInPandas(summarise, SUMMARY)
+    return summaries.groupBy("consumer").cogroup(before.groupBy("consumer")).applyInPandas(chain, START)
+
+
+def rounds_of_blocks(relevant: DataFrame, starts: DataFrame) -> DataFrame:
+    """(consumer, round, opened_event_id, fired_event_id) for every firing."""
+    return (relevant.groupBy("consumer", "block").cogroup(starts.where("NOT finished").groupBy("consumer", "block"))
+            .applyInPandas(firings, ROUNDS))
+
+
 def barrier_rounds(events: DataFrame, subscriptions: DataFrame) -> dict[str, DataFrame]:
     """Run the barrier over a stored event log.
 
@@ -111,14 +134,11 @@ def barrier_rounds(events: DataFrame, subscriptions: DataFrame) -> dict[str, Dat
     """
     required = required_datasets(subscriptions)
     relevant = relevant_events(events, required)
-    starts = (relevant.groupBy("consumer", "block").applyInPandas(summarise, SUMMARY)
-              .groupBy("consumer").applyInPandas(chain, START))
-    rounds = (relevant.groupBy("consumer", "block").cogroup(starts.where("NOT finished").groupBy("consumer", "block"))
-              .applyInPandas(firings, ROUNDS))
+    starts = block_starts(relevant, events.sparkSession.createDataFrame([], START))
     waiting = starts.where("finished").select("consumer", F.size("pending").cast("long").alias("updated"))
     pending = (required.groupBy("consumer").agg(F.count("*").alias("required")).join(waiting, "consumer", "left")
                .select("consumer", F.coalesce("updated", F.lit(0)).cast("long").alias("updated"), "required"))
-    return {"rounds": rounds, "pending": pending}
+    return {"rounds": rounds_of_blocks(relevant, starts), "pending": pending}
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

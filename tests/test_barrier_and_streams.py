@@ -63,6 +63,25 @@ def test_stream_barrier_survives_a_restart(spark):
     assert got == [(1, 3, 1), (2, 5, 4)]
 
 
+def test_join_refresh_adds_only_new_rows_and_resumes(spark):
+    work = tempfile.mkdtemp(prefix="tw-refresh-")
+    names = {"c": barrier.CUSTOMERS_DATASET, "p": barrier.PURCHASES_DATASET}
+    tables = write_tables(spark, {
+        "subscriptions": [(barrier.JOIN_CONSUMER, d) for d in names.values()],
+        "customer_feed": [customer(1, batch=1), customer(1, batch=2), customer(1, batch=3)],
+        "purchase_feed": [purchase(b, 1, batch=b) for b in (1, 2, 3)]})
+    told = [[("c", 1)], [("p", 1), ("p", 2), ("c", 1)], [("c", 3), ("p", 2)], [("p", 3), ("c", 3)]]
+    number = 0
+    for i, arrivals in enumerate(told):
+        rows = [event(number + k + 1, names[d], v) for k, (d, v) in enumerate(arrivals)]
+        number += len(rows)
+        spark.createDataFrame(rows, SCHEMAS["dataset_events"]).write.parquet(f"{work}/in/f{i}")
+        run_to_end(barrier.start_join_refresh(spark, f"{work}/in/*", tables, f"{work}/out", f"{work}/checkpoint"))
+    got = barrier.read_rounds(spark, f"{work}/out").groupBy("round", "customers_version", "purchases_version").count()
+    assert sorted(map(tuple, got.collect())) == [(1, 1, 1, 1), (2, 1, 2, 2), (3, 3, 2, 6), (4, 3, 3, 9)]
+    assert spark.read.parquet(f"{work}/out/rows").count() == 9  # each joined row is stored once
+
+
 def test_ingest_resumes_without_loss_or_repeats(spark):
     work = tempfile.mkdtemp(prefix="tw-ingest-")
     files = [[purchase(1, 1), purchase(2, 1, price=None)], [purchase(3, 2), purchase(3, 2)],
