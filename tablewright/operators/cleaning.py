@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,27 +45,3 @@ def exact_line_total(price: str | Column, quantity: str | Column,
     p = F.col(price) if isinstance(price, str) else price
     q = F.col(quantity) if isinstance(quantity, str) else quantity
     return (p.cast(f"decimal({precision},{scale})") * q).cast("double")
-
-
-def missing_flags(df: DataFrame, suffix: str = "_missing") -> DataFrame:
-    """Add a boolean beside each column marking a null or empty cell, for display."""
-    fields = {f.name: f.dataType for f in df.schema.fields}
-    flags = {}
-    for name, dtype in fields.items():
-        c = F.col(name)
-        flags[name + suffix] = (c.isNull() | (c.cast("string") == F.lit(""))
-                                if dtype.simpleString() == "string" else c.isNull())
-    return df.withColumns(flags)
-
-
-def table_transform(df: DataFrame, fn: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply a user's function to a whole table as one step.
-
-    The function receives and returns a DataFrame, so its work joins the plan
-    and is optimized with the rest of the job.
-    """
-    return df.transform(fn)
-
-
-__all__ = ["drop_incomplete", "cast_integers", "drop_columns", "exact_line_total",
-           "missing_flags", "table_transform"]

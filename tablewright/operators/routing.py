@@ -20,17 +20,6 @@ def route_label(column: str | Column, routes: dict[str, str]) -> Column:
     return expr if expr is not None else F.lit(None).cast("string")
 
 
-def split_by_category(df: DataFrame, column: str, routes: dict[str, str],
-                      route_col: str = "route") -> DataFrame:
-    """Keep rows whose ``column`` is one of the listed values, tagged with their branch.
-
-    The branch goes into its own column, so writing with
-    ``partitionBy(route_col)`` gives one file set per branch while the
-    original column stays in the files.
-    """
-    return df.withColumn(route_col, route_label(column, routes)).where(F.col(route_col).isNotNull())
-
-
 def counts_per_route(df: DataFrame, route_col: str, names: list[str],
                      other: str | None = None) -> DataFrame:
     """Rows per branch for every name in ``names`` (zeros included), in one pass.

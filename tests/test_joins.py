@@ -32,3 +32,11 @@ def test_even_keys_and_empty_tables(spark):
     rows = spark.range(1000).withColumnRenamed("id", "k")
     assert hot_keys(rows, "k") == {} and hot_keys(rows.limit(0), "k") == {}
     assert join_spread(rows, rows, "k", {}).count() == 1000
+
+
+def test_a_users_function_changes_the_whole_table(spark):
+    from tablewright.plans.feeds import table_transform
+    from tests.builders import customer, write_tables
+    folder = write_tables(spark, {"customer_feed": [customer(1, email="a@x.org"), customer(2, email="b@y.org"), customer(2, email="b@y.org")]})
+    got = table_transform(spark, folder, lambda df: df.groupBy("id").count())
+    assert sorted(map(tuple, got.collect())) == [(1, 1), (2, 2)]
