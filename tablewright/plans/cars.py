@@ -14,6 +14,7 @@ from tablewright.operators.constraints import (Rule, decimal_overflow, int32_ove
 from tablewright.operators.routing import counts_per_route, route_label
 from tablewright.plans.sqltext import CARS_COMPLETE
 from tablewright.session import run_folder
+from tablewright.sources.current import merge_rows, read_current
 from tablewright.sources.csv import CSV_OPTIONS, read_csv_typed, write_csv
 from tablewright.sources.tables import read_table
 
@@ -37,8 +38,13 @@ CAR_TABLE_DDL = (
 
 def clean_cars(spark: SparkSession, source: str) -> DataFrame:
     """Listings with all eleven fields present; year and mileage truncated to integers."""
+    return clean_listings(spark, source).select(*CAR_FIELDS)
+
+
+def clean_listings(spark: SparkSession, source: str) -> DataFrame:
+    """The clean cars with the time of their listing."""
     cars = read_table(spark, source, "car_listings")
-    return cast_integers(drop_incomplete(cars, CAR_FIELDS).select(*CAR_FIELDS),
+    return cast_integers(drop_incomplete(cars, CAR_FIELDS).select(*CAR_FIELDS, "listed_at"),
                          ["car_model_year", "mileage"])
 
 
@@ -151,12 +157,27 @@ def cars_to_tables(spark: SparkSession, source: str, out: str | None = None,
     return result
 
 
+def car_listing_upsert(spark: SparkSession, source: str, table: str | None = None) -> DataFrame:
+    """Merge the clean listings into ``table``, which keeps each car's latest one, and read it back.
+
+    Of listings with the same time, the one with the greatest values stays.
+    """
+    table = table or run_folder(spark, "current_cars")
+    listings = clean_listings(spark, source)
+    order = ["listed_at", *CAR_FIELDS[1:]]
+    merge_rows(listings, table, "registration", order)
+    return read_current(spark, table, listings, "registration", order)
+
+
 _ROUTE_CASE = ("CASE condition WHEN 'New' THEN 'new_cars' WHEN 'Used' THEN 'used_cars' "
                "WHEN 'Certified Pre-Owned' THEN 'certified_pre_owned_cars' END")
 _CLEAN_CAST = (
     "SELECT registration, car_make, car_model, CAST(trunc(car_model_year) AS BIGINT) AS car_model_year, "
     "color, CAST(trunc(mileage) AS BIGINT) AS mileage, price, transmission, fuel_type, condition, "
     f"location FROM car_listings WHERE {CARS_COMPLETE}")
+CAR_LISTING_UPSERT_SQL = (
+    f"{_CLEAN_CAST.replace('location FROM', 'location, listed_at FROM')} QUALIFY row_number() OVER (PARTITION BY registration "
+    f"ORDER BY {', '.join(f'{c} DESC' for c in ['listed_at', *CAR_FIELDS[1:]])}) = 1")
 
 # DuckDB cross-checks over the raw tables.
 CONDITIONAL_ROUTE_SQL = (

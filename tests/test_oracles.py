@@ -3,7 +3,7 @@ repeated rows and repeated keys."""
 
 import pytest
 
-from tablewright.plans import access, cars, datasets, feeds, history, profiles, runlog, users, versions
+from tablewright.plans import access, baskets, cars, datasets, erasure, feeds, forecast, history, profiles, runlog, users, versions
 from tablewright.streaming import alerts, audit, barrier, counts, ingest
 from tests.helpers import assert_same_rows
 
@@ -64,6 +64,9 @@ CASES = [
     (runlog.sla_miss_causes, runlog.SLA_MISS_CAUSES_SQL),
     (runlog.worker_queue_backlog, runlog.WORKER_QUEUE_BACKLOG_SQL),
     (feeds.sql_with_parameters, feeds.SQL_WITH_PARAMETERS_SQL),
+    (cars.car_listing_upsert, cars.CAR_LISTING_UPSERT_SQL),
+    (baskets.products_also_bought, baskets.PRODUCTS_ALSO_BOUGHT_SQL),
+    (erasure.erase_customers, erasure.ERASE_CUSTOMERS_SQL),
     (ingest.purchase_file_ingest_stream, feeds.CLEAN_PURCHASES_SQL),
     (ingest.run_log_ingest, runlog.RUN_LOG_INGEST_SQL),
     (counts.country_counts_stream, feeds.COUNTRY_COUNTS_SQL),
