@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablewright.operators.identity import consecutive_ids
 from tablewright.plans.feeds import clean_purchase_rows
 from tablewright.plans.sqltext import PURCHASES_COMPLETE
 
@@ -25,12 +26,16 @@ def first_by(rows: DataFrame, keys: list[str], order: list, most: int) -> DataFr
     return rows.withColumn("rank", rank).where(F.col("rank") <= most)
 
 
-def pairs_of_small_buyers(bought: DataFrame) -> DataFrame:
-    """Both directions of every pair of products with the number of buyers who share it."""
-    baskets = bought.groupBy("buyer").agg(F.collect_list("product").alias("basket"))
-    return (baskets.select(F.explode("basket").alias("product"), "basket")
-            .select("product", F.explode("basket").alias("other")).where("product != other")
-            .groupBy("product", "other").agg(F.count("*").alias("shared")))
+def number_products(bought: DataFrame, large_buyers: DataFrame) -> DataFrame:
+    """Every product with its number ``id`` in order of names, and the ``buyers`` among the large ones, numbered by ``team``.
+
+    Products with the same large buyers have the same team; those without any have team 0.
+    """
+    products = (bought.join(large_buyers.withColumn("large", F.col("buyer")), "buyer", "left").groupBy("product")
+                .agg(F.array_sort(F.collect_list("large")).alias("buyers"))).checkpoint()
+    teams = consecutive_ids(products.where(F.size("buyers") > 0).select("buyers").distinct(), ["buyers"], id_col="team", checkpoint=lambda d: d.checkpoint())
+    return (consecutive_ids(products, ["product"], checkpoint=lambda d: d.checkpoint()).join(teams, "buyers", "left")
+            .select("product", F.col("id").cast("int"), "buyers", F.coalesce("team", F.lit(0)).cast("int").alias("team")).checkpoint())
 
 
 def most_bought_together(bought: DataFrame, partners: int = PARTNERS, large: int = LARGE_BUYER) -> DataFrame:
@@ -39,25 +44,36 @@ def most_bought_together(bought: DataFrame, partners: int = PARTNERS, large: int
     ``bought`` holds each pair of ``buyer`` and ``product`` once, without nulls.
     Ties go to the smaller product.  ``large`` changes the way, not the result.
     """
-    sizes = bought.groupBy("buyer").count().where(F.col("count") >= large).select("buyer").checkpoint()
-    small = pairs_of_small_buyers(bought.join(sizes, "buyer", "left_anti"))
-    # Products with the same large buyers form a group, named by these buyers.
-    groups = (bought.join(sizes, "buyer", "left_semi").groupBy("product")
-              .agg(F.array_sort(F.collect_list("buyer")).alias("buyers")).checkpoint())
-    members = groups.select("buyers").distinct().withColumn("buyer", F.explode("buyers"))
-    overlaps = (members.join(members.select("buyer", F.col("buyers").alias("others")), "buyer")
-                .groupBy("buyers", "others").agg(F.count("*").alias("common")))
-    # The best of a group by large buyers alone: one more than needed, as a product is not its own partner.
-    # A product left out here can only be among the best through small buyers, and then it is in ``small``.
-    leading = first_by(groups, ["buyers"], ["product"], partners + 1).select(F.col("buyers").alias("others"), F.col("product").alias("other"))
-    candidates = first_by(overlaps.join(leading, "others"), ["buyers"], [F.desc("common"), "other"], partners + 1)
-    by_large = groups.join(candidates, "buyers").where("product != other").select("product", "other", "common")
-    others = groups.select(F.col("product").alias("other"), F.col("buyers").alias("others"))
-    both = F.size(F.array_intersect("buyers", "others"))
-    by_small = (small.join(groups, "product", "left").join(others, "other", "left")
-                .select("product", "other", (F.col("shared") + F.when(both > 0, both).otherwise(0)).alias("common")))
-    best = by_small.unionByName(by_large).groupBy("product", "other").agg(F.max("common").alias("common"))
-    return first_by(best, ["product"], [F.desc("common"), "other"], partners).select("product", "rank", "other", "common")
+    large_buyers = bought.groupBy("buyer").count().where(F.col("count") >= large).select("buyer").checkpoint()
+    products = number_products(bought, large_buyers)
+    best_first = [F.desc("common"), "other"]
+
+    # How many large buyers two teams share, in both directions and with themselves.
+    members = products.where("team > 0").select("team", "buyers").distinct().select("team", F.explode("buyers").alias("buyer"))
+    overlaps = (members.join(members.withColumnRenamed("team", "other_team"), "buyer")
+                .groupBy("team", "other_team").agg(F.count("*").alias("both")).checkpoint())
+
+    # Baskets are small but their pairs are many, so they are dealt to a set number of tasks, not to as few as hold them.
+    tasks = int(bought.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    baskets = (bought.join(large_buyers, "buyer", "left_anti").join(products, "product").repartition(tasks, "buyer")
+               .groupBy("buyer").agg(F.collect_list(F.struct("id", "team")).alias("basket")))
+    pairs = (baskets.select(F.explode("basket").alias("own"), "basket").select("own", F.explode("basket").alias("partner"))
+             .select("own.id", "own.team", F.col("partner.id").alias("other"), F.col("partner.team").alias("other_team"))
+             .where("id != other").groupBy("id", "team", "other", "other_team").agg(F.count("*").alias("shared")))
+    by_small = (pairs.join(overlaps, ["team", "other_team"], "left")
+                .select("id", "other", (F.col("shared") + F.coalesce("both", F.lit(0))).alias("common")))
+
+    # The best of a team by large buyers alone: one more than needed, as a product is not its own partner.
+    # A product left out here can only be among the best through small buyers, and then it is in the other list.
+    leading = first_by(products.where("team > 0"), ["team"], ["id"], partners + 1).select(F.col("team").alias("other_team"), F.col("id").alias("other"))
+    leading = first_by(overlaps.withColumnRenamed("both", "common").join(leading, "other_team"), ["team"], best_first, partners + 1)
+    by_large = products.select("id", "team").join(leading, "team").where("id != other").select("id", "other", "common")
+
+    best = first_by(by_small, ["id"], best_first, partners).drop("rank").unionByName(by_large)
+    best = first_by(best.groupBy("id", "other").agg(F.max("common").alias("common")), ["id"], best_first, partners)
+    names = products.select("id", "product")
+    return (best.join(names, "id").join(names.toDF("other", "other_product"), "other")
+            .select("product", "rank", F.col("other_product").alias("other"), "common"))
 
 
 def products_also_bought(spark: SparkSession, source: str) -> DataFrame:
