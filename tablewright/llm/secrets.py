@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from tablewright.llm.arrow_text import map_texts
+from tablewright.operators.joins import hot_keys, join_spread
 from tablewright.session import run_folder
 
 RULE_VERSION = 1
@@ -78,12 +79,12 @@ def find_in_documents(docs: DataFrame, ledger: str, text: str = "text",
 
     A null or empty text has none.  Repeated rows and texts get the same
     findings and are all kept; a column already named ``findings`` is replaced.
+    The documents of a text that very many share are joined in several tasks.
     """
-    found = scan_new_texts(docs, ledger, text).select(F.col("blob").alias("found blob"), F.col("findings").alias("found"))
+    found = scan_new_texts(docs, ledger, text).select("blob", "findings")
     carry = [c for c in (docs.columns if carry is None else carry) if c.lower() != "findings"]
-    return (docs.select(*carry, content_address(text).alias("own blob"))
-            .join(found, F.col("own blob") == F.col("found blob"), "left")
-            .select(*carry, F.col("found").alias("findings")))
+    rows = docs.select(F.struct(*carry).alias("document"), content_address(text).alias("blob"))
+    return join_spread(rows, found, "blob", hot_keys(rows, "blob"), "left").select("document.*", "findings")
 
 
 def spans_text(findings: Column) -> Column:
@@ -104,10 +105,14 @@ def redact(findings: Column, text: Column) -> Column:
     return F.when(F.size(findings) > 0, F.concat(state.done, F.substring(text, state.at + 1, F.length(text)))).otherwise(text)
 
 
-def secrets_by_document(spark: SparkSession, folder: str) -> DataFrame:
-    """For every document, how many secrets of each kind its text holds, and where."""
+def secrets_by_document(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """For every document, how many secrets of each kind its text holds, and where.
+
+    With the ``ledger`` of an earlier run only texts that it lacks are scanned;
+    without one, all are.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    found = find_in_documents(docs, f"{run_folder(spark, 'secret-ledger')}/ledger", carry=["doc_id"])
+    found = find_in_documents(docs, ledger or f"{run_folder(spark, 'secret-ledger')}/ledger", carry=["doc_id"])
     counts = [F.size(F.filter("findings", lambda f, i=i: f.rule == i)).cast("long").alias(f"n_{kind}")
               for i, kind in enumerate(KINDS)]
     spans = spans_text(F.col("findings"))
