@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tablewright.llm.arrow_text import BATCH_BYTES, groups, text_buffers
 
 BUCKET_TEXT = 128 << 20
-PACKED = "bucket long, keys binary, rows binary, places binary, again binary, doc_rank binary, doc_print binary"
+PACKED = "bucket long, keys binary, checks binary, rows binary, places binary, again binary, doc_rank binary, doc_print binary"
 FOUND = "doc_rank long, doc_print long, places binary"
 # Rows without an id come after all others.
 LAST = (1 << 63) - 1
@@ -52,28 +52,40 @@ def expand(packed: bytes) -> np.ndarray:
     return np.cumsum(steps, dtype=np.uint32)
 
 
-def pack(keys: np.ndarray, rows: np.ndarray, places: np.ndarray, ranks: np.ndarray, prints: np.ndarray,
-         buckets: int) -> Iterator[tuple]:
-    """Rows of ``PACKED`` for the places of one batch; ``rows`` are indexes of ``ranks`` and ``prints``."""
+def heads(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row is the first or differs from the one before it."""
+    first = np.ones(len(columns[0]), bool)
+    first[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return first
+
+
+def pack(ranks: np.ndarray, prints: np.ndarray, buckets: int, keys: np.ndarray, rows: np.ndarray, places: np.ndarray,
+         checks: np.ndarray | None = None) -> Iterator[tuple]:
+    """Rows of ``PACKED`` for the places of one batch; ``rows`` are indexes of ``ranks`` and ``prints``.
+
+    Where ``checks`` are given, keys are equal only if their checks are equal too.
+    """
     order = np.lexsort((prints, ranks))
     fresh = np.concatenate([[False], (np.diff(ranks[order]) != 0) | (np.diff(prints[order]) != 0)])[:len(ranks)]
     turn = np.empty(len(ranks), np.int64)
     turn[order] = np.cumsum(fresh)  # repeated rows share their turn
-    order = np.lexsort((places, turn[rows], keys))
-    once = np.concatenate([[True], (np.diff(keys[order]) != 0) | (np.diff(turn[rows[order]]) != 0) | (np.diff(places[order]) != 0)])
-    order = order[once[:len(order)]]
-    keys, rows, places = keys[order], rows[order].astype(np.uint32), places[order].astype(np.uint32)
-    head = np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)]
+    full = [keys] if checks is None else [keys, checks]
+    order = np.lexsort((places, turn[rows], *full))
+    order = order[heads(*(x[order] for x in full), turn[rows[order]], places[order])]
+    full = [x[order] for x in full]
+    keys, rows, places = full[0], rows[order].astype(np.uint32), places[order].astype(np.uint32)
+    head = heads(*full)
     again = np.zeros(len(keys), bool)
     again[:-1] = head[:-1] & ~head[1:]
     bucket = (keys % np.uint64(buckets)).astype(np.int64)
     bucket[~head] = -1 - bucket[~head]
     order = np.lexsort((places, rows, bucket))
-    keys, rows, places, again, bucket = (x[order] for x in (keys, rows, places, again, bucket))
+    rows, places, again, bucket, *full = (x[order] for x in (rows, places, again, bucket, *full))
     edges = np.concatenate([[0], np.flatnonzero(np.diff(bucket)) + 1, [len(bucket)]]) if len(bucket) else [0]
     for a, b in zip(edges[:-1], edges[1:]):
         own, index = np.unique(rows[a:b], return_inverse=True)
-        yield (int(bucket[a]), keys[a:b].tobytes() if bucket[a] >= 0 else b"", squeeze(index), squeeze(places[a:b]),
+        hashes = [x[a:b].tobytes() if bucket[a] >= 0 else b"" for x in full]
+        yield (int(bucket[a]), hashes[0], hashes[1] if len(hashes) > 1 else b"", squeeze(index), squeeze(places[a:b]),
                again[a:b].tobytes(), ranks[own].tobytes(), prints[own].tobytes())
 
 
@@ -106,11 +118,13 @@ def compare_bucket(only_later: bool) -> Callable[[pa.Table], pa.Table]:
             shared[:-1] |= same
             if only_later:
                 chosen = order[shared]
-                chosen = chosen[np.lexsort((places[chosen], prints[rows[chosen]], ranks[rows[chosen]], keys[chosen]))]
-                facts = keys[chosen], ranks[rows[chosen]], prints[rows[chosen]], places[chosen]
-                head = np.concatenate([[True], facts[0][1:] != facts[0][:-1]])[:len(chosen)]
-                first = np.flatnonzero(head)[np.cumsum(head) - 1] if len(chosen) else chosen
-                keep = chosen[np.logical_or.reduce([f != f[first] for f in facts[1:]])]
+                checks = np.concatenate(column("checks", np.uint64))
+                full = [keys[chosen], checks[chosen]] if len(checks) else [keys[chosen]]
+                facts = ranks[rows[chosen]], prints[rows[chosen]], places[chosen]
+                order = np.lexsort((*facts[::-1], *full))
+                facts, head = [f[order] for f in facts], heads(*(x[order] for x in full))
+                first = np.flatnonzero(head)[np.cumsum(head) - 1] if len(chosen) else order
+                keep = chosen[order[np.logical_or.reduce([f != f[first] for f in facts])]]
             else:
                 keep = np.union1d(order[shared], np.flatnonzero(again))
             rows, places = rows[keep], places[keep]
@@ -124,7 +138,8 @@ def repeated_places(docs: DataFrame, find_keys: Callable[[], Callable], buckets:
     ``docs`` is as ``identified`` gives it, with a column ``found`` where an
     earlier search has been.  ``find_keys`` runs once in each task and returns a
     function from (bytes, offsets, earlier places by text) to keys, text indexes
-    and places.
+    and places.  It may add a second hash for each key, which then has to be equal
+    as well: for results that no later step compares with the texts.
     """
     has_found = "found" in docs.columns
     source = docs.select("doc_rank", "doc_print", "text", *(["found"] if has_found else []))
@@ -139,12 +154,12 @@ def repeated_places(docs: DataFrame, find_keys: Callable[[], Callable], buckets:
                 for a, b in groups(offsets[top:bottom + 1]):
                     a, b = a + top, b + top
                     earlier = [unpack(x) for x in batch.column(3)[a:b]] if has_found else None
-                    keys, rows, places = find(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], earlier)
-                    parts.append((keys, rows + a, places))
-                packed = list(pack(*(np.concatenate(x) for x in zip(*parts)), ranks, prints, buckets))
+                    keys, rows, *rest = find(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], earlier)
+                    parts.append((keys, rows + a, *rest))
+                packed = list(pack(ranks, prints, buckets, *(np.concatenate(x) for x in zip(*parts))))
                 if packed:
                     columns = [pa.array(c, pa.int64() if i == 0 else pa.binary()) for i, c in enumerate(zip(*packed))]
-                    yield pa.RecordBatch.from_arrays(columns, names=["bucket", "keys", "rows", "places", "again", "doc_rank", "doc_print"])
+                    yield pa.RecordBatch.from_arrays(columns, names=["bucket", "keys", "checks", "rows", "places", "again", "doc_rank", "doc_print"])
 
     return (source.mapInArrow(run, PACKED).groupBy("bucket").applyInArrow(compare_bucket(only_later), FOUND)
             .groupBy("doc_rank", "doc_print").agg(F.collect_list("places").alias("found")))

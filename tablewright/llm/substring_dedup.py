@@ -5,6 +5,9 @@ window of twice the length be, so just those places are extended and compared
 again, until the wanted length is reached or nothing is left.  Below the full
 length it is enough to compare one short window of each long one: that with the
 smallest hash, which equal windows choose alike.
+
+Words are removed only where two independent 64-bit hashes of the full window are
+equal, since chance matches of one alone are to be expected in a large corpus.
 """
 
 from __future__ import annotations
@@ -17,12 +20,14 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from tablewright.llm.arrow_text import binary_array, map_texts, text_buffers
 from tablewright.llm.repeats import bucket_count, identified, repeated_places, unpack, with_found
-from tablewright.llm.words import NOT_SPACE, WordHasher, find_words, run_hashes, runs_inside
+from tablewright.llm.words import NOT_SPACE, WordHasher, find_words, mix, run_hashes, runs_inside
 from tablewright.session import checkpoint_root
 
 WINDOW_WORDS = 20
 # The shortest windows that are compared; shorter ones repeat by chance.
 SEED_WORDS = 10
+# Turns the words' hashes into others, for the second hash of a window.
+CHECK = np.uint64(0xA0761D6478BD642F)
 KEPT = StructType([StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("kept", BinaryType())])
 
 
@@ -55,10 +60,12 @@ def window_keys(length: int, window: int):
                 known[np.concatenate([places + first[i] for i, places in enumerate(earlier)])] = True
                 inside &= known[chosen(length // 2)]
             if not inside.any():
-                return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+                none = np.zeros(0, np.uint64)
+                return (none, none.astype(np.int64), none.astype(np.int64), *([none] if length == window else []))
             at = np.unique(chosen(length)[inside])
             rows = np.searchsorted(first, at, "right") - 1
-            return run_hashes(hashes, length)[at], rows, at - first[rows]
+            checks = [run_hashes(mix(hashes ^ CHECK), length)[at]] if length == window else []
+            return (run_hashes(hashes, length)[at], rows, at - first[rows], *checks)
         return find
     return start
 
@@ -100,8 +107,11 @@ def remove_repeated_windows(docs: DataFrame, key: str = "doc_id", text: str = "t
         lengths.insert(0, lengths[0] // 2)
     found = None
     for length in lengths:
-        places = docs if found is None else with_found(docs, found).where("found is not null")
-        found = repeated_places(places, window_keys(length, window), buckets, length == window).checkpoint()
+        places = docs if found is None else with_found(docs, found).where("found is not null").select(*docs.columns, "found")
+        found = repeated_places(places, window_keys(length, window), buckets, length == window)
+        if length < window:
+            found = found.checkpoint()
+    # The last search and the removal ask for the same columns of ``docs``, so Spark exchanges the texts once.
     rest = map_texts(with_found(docs, found), ["text", "found"], ["key"], KEPT, lambda: keep_rest(window))
     return rest.select(F.col("key").alias(key), "n_words", "n_removed", "kept")
 

@@ -1,7 +1,10 @@
 import random
 import re
 
-from tablewright.llm import substring_dedup
+import numpy as np
+import pyarrow as pa
+
+from tablewright.llm import repeats, substring_dedup
 
 
 def by_hand(docs, window):
@@ -52,3 +55,20 @@ def test_repeated_rows_are_one_place(spark):
     frame = spark.createDataFrame([(1, text)] * 3 + [(2, text)], "doc_id long, text string")
     got = substring_dedup.remove_repeated_windows(frame).collect()
     assert sorted((r.doc_id, r.n_removed) for r in got) == [(1, 0), (1, 0), (1, 0), (2, 50)]
+
+
+def test_windows_with_colliding_hashes_stay():
+    """All windows have one first hash; only those whose second hash is equal too repeat each other."""
+    checks = np.array([5, 6, 5, 7, 8], np.uint64)
+    ranks, prints = np.array([1, 2]), np.zeros(2, np.int64)
+    rows, places = np.array([0, 0, 1, 1, 1]), np.array([0, 1, 3, 4, 9])
+    batches = [list(repeats.pack(ranks + shift, prints, 1, np.zeros(5, np.uint64), rows, places, checks + np.uint64(shift)))
+               for shift in (0, 10)]
+    batches.append(list(repeats.pack(ranks + 20, prints, 1, np.zeros(5, np.uint64), rows, places, checks)))
+    names = [field.split()[0] for field in repeats.PACKED.split(", ")]
+    removed = set()
+    for own in (True, False):  # places compared with other batches, and those known to repeat their own
+        table = pa.Table.from_pylist([dict(zip(names, row)) for batch in batches for row in batch if (row[0] >= 0) == own])
+        for row in repeats.compare_bucket(True)(table).to_pylist():
+            removed |= {(row["doc_rank"], place) for place in np.frombuffer(row["places"], np.uint32).tolist()}
+    assert removed == {(2, 3), (12, 3), (21, 0), (21, 1), (22, 3), (22, 4), (22, 9)}
