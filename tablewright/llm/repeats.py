@@ -118,7 +118,7 @@ def compare_bucket(only_later: bool) -> Callable[[pa.Table], pa.Table]:
             shared[:-1] |= same
             if only_later:
                 chosen = order[shared]
-                checks = np.concatenate(column("checks", np.uint64))
+                checks = np.concatenate(column("checks", np.uint32))
                 full = [keys[chosen], checks[chosen]] if len(checks) else [keys[chosen]]
                 facts = ranks[rows[chosen]], prints[rows[chosen]], places[chosen]
                 order = np.lexsort((*facts[::-1], *full))
@@ -138,7 +138,7 @@ def repeated_places(docs: DataFrame, find_keys: Callable[[], Callable], buckets:
     ``docs`` is as ``identified`` gives it, with a column ``found`` where an
     earlier search has been.  ``find_keys`` runs once in each task and returns a
     function from (bytes, offsets, earlier places by text) to keys, text indexes
-    and places.  It may add a second hash for each key, which then has to be equal
+    and places.  It may add a second, 32-bit hash for each key, which then has to be equal
     as well: for results that no later step compares with the texts.
     """
     has_found = "found" in docs.columns

@@ -6,8 +6,8 @@ again, until the wanted length is reached or nothing is left.  Below the full
 length it is enough to compare one short window of each long one: that with the
 smallest hash, which equal windows choose alike.
 
-Words are removed only where two independent 64-bit hashes of the full window are
-equal, since chance matches of one alone are to be expected in a large corpus.
+Words are removed only where two independent hashes of the full window, of 64 and 32
+bits, are equal, since chance matches of one alone are to be expected in a large corpus.
 """
 
 from __future__ import annotations
@@ -61,10 +61,10 @@ def window_keys(length: int, window: int):
                 inside &= known[chosen(length // 2)]
             if not inside.any():
                 none = np.zeros(0, np.uint64)
-                return (none, none.astype(np.int64), none.astype(np.int64), *([none] if length == window else []))
+                return (none, none.astype(np.int64), none.astype(np.int64), *([none.astype(np.uint32)] if length == window else []))
             at = np.unique(chosen(length)[inside])
             rows = np.searchsorted(first, at, "right") - 1
-            checks = [run_hashes(mix(hashes ^ CHECK), length)[at]] if length == window else []
+            checks = [(run_hashes(mix(hashes ^ CHECK), length)[at] >> np.uint64(32)).astype(np.uint32)] if length == window else []
             return (run_hashes(hashes, length)[at], rows, at - first[rows], *checks)
         return find
     return start
@@ -108,7 +108,8 @@ def remove_repeated_windows(docs: DataFrame, key: str = "doc_id", text: str = "t
     found = None
     for length in lengths:
         places = docs if found is None else with_found(docs, found).where("found is not null").select(*docs.columns, "found")
-        found = repeated_places(places, window_keys(length, window), buckets, length == window)
+        # Full windows are compared at every place and with longer hashes, so their buckets are smaller.
+        found = repeated_places(places, window_keys(length, window), buckets if length < window else 3 * buckets, length == window)
         if length < window:
             found = found.checkpoint()
     # The last search and the removal ask for the same columns of ``docs``, so Spark exchanges the texts once.

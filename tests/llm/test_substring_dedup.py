@@ -59,10 +59,10 @@ def test_repeated_rows_are_one_place(spark):
 
 def test_windows_with_colliding_hashes_stay():
     """All windows have one first hash; only those whose second hash is equal too repeat each other."""
-    checks = np.array([5, 6, 5, 7, 8], np.uint64)
+    checks = np.array([5, 6, 5, 7, 8], np.uint32)
     ranks, prints = np.array([1, 2]), np.zeros(2, np.int64)
     rows, places = np.array([0, 0, 1, 1, 1]), np.array([0, 1, 3, 4, 9])
-    batches = [list(repeats.pack(ranks + shift, prints, 1, np.zeros(5, np.uint64), rows, places, checks + np.uint64(shift)))
+    batches = [list(repeats.pack(ranks + shift, prints, 1, np.zeros(5, np.uint64), rows, places, checks + np.uint32(shift)))
                for shift in (0, 10)]
     batches.append(list(repeats.pack(ranks + 20, prints, 1, np.zeros(5, np.uint64), rows, places, checks)))
     names = [field.split()[0] for field in repeats.PACKED.split(", ")]
