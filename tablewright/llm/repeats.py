@@ -142,7 +142,8 @@ def repeated_places(docs: DataFrame, find_keys: Callable[[], Callable], buckets:
     as well: for results that no later step compares with the texts.
     """
     has_found = "found" in docs.columns
-    source = docs.select("doc_rank", "doc_print", "text", *(["found"] if has_found else []))
+    # With ``key`` kept, the join behind ``found`` reads the same columns as a later one, and Spark exchanges the texts once.
+    source = docs.select("doc_rank", "doc_print", "text", *(["found", "key"] if has_found else []))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = find_keys()
