@@ -20,13 +20,12 @@ from pyspark.sql import functions as F
 PIVOTS = 128
 # How many of a vector's nearest pivots are posted.
 POSTED = 128
-# The share of a block, and the least number of rows, that are compared exactly.
+# The share of a block that is compared exactly unless the caller asks for another, and the least number of rows.
 RERANKED = 0.25
 LEAST_RERANKED = 1000
 # Queries are sent to the tasks in blocks of about this many.
 QUERY_BLOCK = 8192
 NEIGHBOURS = 10
-BLOCK_ROWS = 16_384
 
 
 def usable(vector: str) -> Column:
@@ -45,7 +44,8 @@ def pivot_order(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.argsort(nearness, axis=1, kind="stable")[:, :POSTED]
 
 
-def search_block(ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, queries: list[tuple]) -> list[tuple]:
+def search_block(ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, queries: list[tuple],
+                 reranked: float) -> list[tuple]:
     """Each query's nearest rows of one block: query id, row id, distance."""
     order = pivot_order(vectors, pivots)
     posted = order.shape[1]
@@ -53,7 +53,7 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, queri
     cuts = np.searchsorted(order.ravel()[by_pivot], np.arange(len(pivots) + 1))
     rows, ranks = np.divmod(by_pivot, posted)
     files = [(rows[a:b], ranks[a:b].astype(np.int32)) for a, b in zip(cuts[:-1], cuts[1:])]
-    most = min(len(ids), max(LEAST_RERANKED, math.ceil(RERANKED * len(ids))))
+    most = min(len(ids), max(LEAST_RERANKED, math.ceil(reranked * len(ids))))
     found = []
     for query, vector, pivots_seen in queries:
         footrule = np.zeros(len(ids), np.int32)
@@ -71,15 +71,17 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, queri
     return found
 
 
-def nearest(vectors: DataFrame, is_query: Column, row_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, row_id: str = "vec_id", vector: str = "embedding",
+            reranked: float = RERANKED) -> DataFrame:
     """The ``NEIGHBOURS`` nearest rows of every row that ``is_query`` selects: query_id, rank, vec_id, score.
 
     ``score`` is the Euclidean distance in double precision, ties go to the
     smaller id, and no row is its own neighbour.  Rows without an id, and vectors
     that are null, empty, all zero, of another length than most pivots or with a
     null or non-finite component take no part.  A repeated row is one candidate
-    or query.  Recall depends on ``PIVOTS`` and ``RERANKED``; tables of up to
-    ``LEAST_RERANKED`` rows are compared whole.
+    or query.  ``reranked`` is the share of the rows, best by footrule, that each query
+    is compared with: recall grows with it, and 1 gives the exact result.  Tables of
+    up to ``LEAST_RERANKED`` rows are compared whole.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(row_id).alias("id"), F.col(vector).cast("array<double>").alias("v")).where(
@@ -107,7 +109,7 @@ def nearest(vectors: DataFrame, is_query: Column, row_id: str = "vec_id", vector
             own_pivots, own_queries = shared.value
             for batch in batches:
                 ids = batch.column(0).to_numpy()
-                hits = search_block(ids, matrix(batch.column(1), width), own_pivots, own_queries)
+                hits = search_block(ids, matrix(batch.column(1), width), own_pivots, own_queries, reranked)
                 columns = zip(*hits) if hits else ([], [], [])
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))],
                                                  names=["query_id", "vec_id", "score"])

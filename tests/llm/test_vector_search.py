@@ -40,3 +40,11 @@ def test_recall_against_all_rows(spark, monkeypatch):
     got = vector_search.nearest(table, F.col("id") % 100 == 0).collect()
     assert len(got) == 600
     assert check(got, by_hand(rows, lambda i: i % 100 == 0)) >= 0.9
+
+
+def test_comparing_all_rows_is_exact(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(5000, 24)))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    got = vector_search.nearest(table, F.col("id") % 500 == 0, reranked=1).collect()
+    assert check(got, by_hand(rows, lambda i: i % 500 == 0)) == 1
