@@ -93,6 +93,11 @@ def spans_text(findings: Column) -> Column:
     return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", kinds[f.rule], f.start, f.stop)), ",")
 
 
+def count_of_kind(findings: Column, rule: int) -> Column:
+    """How many findings are of the kind ``KINDS[rule]``."""
+    return F.size(F.filter(findings, lambda finding: finding.rule == rule)).cast("long")
+
+
 def redact(findings: Column, text: Column) -> Column:
     """``text`` with each found secret replaced by ``[kind]``; overlapping ones by the first."""
     kinds = F.array(*[F.lit(kind) for kind in KINDS])
@@ -113,7 +118,6 @@ def secrets_by_document(spark: SparkSession, folder: str, ledger: str | None = N
     """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     found = find_in_documents(docs, ledger or f"{run_folder(spark, 'secret-ledger')}/ledger", carry=["doc_id"])
-    counts = [F.size(F.filter("findings", lambda f, i=i: f.rule == i)).cast("long").alias(f"n_{kind}")
-              for i, kind in enumerate(KINDS)]
+    counts = [count_of_kind(F.col("findings"), i).alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
     spans = spans_text(F.col("findings"))
     return found.select("doc_id", *counts, F.sha2(spans.cast("binary"), 256).alias("base_sha256"), spans.alias("spans"))
