@@ -28,7 +28,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from tablewright.llm.arrow_text import BATCH_BYTES, groups, map_texts, text_buffers
 from tablewright.llm.components import components
 from tablewright.llm.words import LOWER, NOT_SPACE, STEP, WordHasher, find_words, mix, run_hashes
-from tablewright.session import checkpoint_root
+from tablewright.session import checkpoint_root, short_lived_shuffles
 
 # Links need PERCENT * union <= 100 * intersection.
 PERCENT = 85
@@ -38,6 +38,8 @@ BUCKET_TEXT = 8 << 20
 # A cluster is compared in blocks of about so many classes and shingles.
 BLOCK_CLASSES = 4096
 BLOCK_SHINGLES = 3_000_000
+# Clusters are compared in so many portions, one after the other, so that only one portion's sets are on disk.
+PORTIONS = 3
 # Within a block, shingles of up to so many classes are counted pair by pair, others by matrix products.
 RARE = 12
 COLUMNS = 512
@@ -266,35 +268,42 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
             return [pa.array(np.concatenate([np.diff(cuts) for _, cuts, _ in parts])), pa.array(np.concatenate([ids for *_, ids in parts]))]
         return classify
 
-    members = map_texts(docs, ["text"], ["key"], CLASS, start).checkpoint()
-    classes = members.where("n_shingles > 0").groupBy("class_id").agg(
-        F.min("key").alias("first_key"), F.count("*").alias("copies"), F.max("n_shingles").alias("size"))
-
-    amount = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(8, math.ceil(amount / BUCKET_TEXT))
-    links = (docs.select("text").mapInArrow(signature_blocks(buckets, shingle_words, percent), "bucket long, marks binary, owners binary")
-             .groupBy("bucket").applyInArrow(shared_signatures, "a long, b long"))
-    clusters = components(links)
-
-    inside = (clusters.join(classes, F.col("node").bitwiseAND(F.lit(-2)) == F.col("class_id"))
-              .select("root", F.col("node").bitwiseAND(F.lit(1)).alias("up"), "class_id", "first_key", "copies", "size"))
-    blocks = inside.groupBy(F.col("root").alias("cluster")).agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_CLASSES, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"),
-        F.min("up").alias("least_up")).where("least_up = 0")
-    own = F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int")
-    placed = (inside.join(blocks, F.col("root") == F.col("cluster")).groupBy("class_id", "first_key", "copies")
-              .agg(F.collect_list(F.struct("cluster", "up", "blocks", own.alias("own_block"))).alias("places")))  # two at most
-    texts = docs.join(placed, F.col("key").eqNullSafe(F.col("first_key")))
-    sets = map_texts(texts, ["text"], placed.columns, SHINGLES, lambda: pack_sets(shingle_words))
-    sets = (sets.where("class_id = own_class")  # others are texts of a repeated document id
-             .select("class_id", "copies", "shingles", F.inline("places"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("cluster", F.least("own_block", "other").alias("first"), F.greatest("own_block", "other").alias("second"),
-                     "own_block", "class_id", "copies", "up", "shingles"))
-    compared = (sets.groupBy("cluster", "first", "second")
-                .applyInArrow(compare_block(percent), "class_id long, root long, links long").checkpoint())
-
-    joined = components(compared.select(F.col("class_id").alias("a"), F.col("root").alias("b")))
+    with short_lived_shuffles(spark):
+        members = map_texts(docs, ["text"], ["key"], CLASS, start).checkpoint()
+        classes = members.where("n_shingles > 0").groupBy("class_id").agg(
+            F.min("key").alias("first_key"), F.count("*").alias("copies"), F.max("n_shingles").alias("size"))
+
+        amount = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        buckets = max(8, math.ceil(amount / BUCKET_TEXT))
+        links = (docs.select("text").mapInArrow(signature_blocks(buckets, shingle_words, percent), "bucket long, marks binary, owners binary")
+                 .groupBy("bucket").applyInArrow(shared_signatures, "a long, b long"))
+        clusters = components(links)
+
+        inside = (clusters.join(classes, F.col("node").bitwiseAND(F.lit(-2)) == F.col("class_id"))
+                  .select("root", F.col("node").bitwiseAND(F.lit(1)).alias("up"), "class_id", "first_key", "copies", "size"))
+        blocks = inside.groupBy(F.col("root").alias("cluster")).agg(
+            F.ceil(F.greatest(F.count("*") / BLOCK_CLASSES, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"),
+            F.min("up").alias("least_up")).where("least_up = 0")
+        own = F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int")
+        places = inside.join(blocks, F.col("root") == F.col("cluster")).select(
+            "class_id", "first_key", "copies", F.struct("cluster", "up", "blocks", own.alias("own_block")).alias("place")).checkpoint()
+
+        compared = None
+        for portion in range(PORTIONS):
+            placed = (places.where(F.pmod(F.xxhash64("place.cluster"), F.lit(PORTIONS)) == portion)
+                      .groupBy("class_id", "first_key", "copies").agg(F.collect_list("place").alias("places")))  # two at most
+            texts = docs.join(placed, F.col("key").eqNullSafe(F.col("first_key")))
+            sets = map_texts(texts, ["text"], placed.columns, SHINGLES, lambda: pack_sets(shingle_words))
+            sets = (sets.where("class_id = own_class")  # others are texts of a repeated document id
+                    .select("class_id", "copies", "shingles", F.inline("places"))
+                    .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+                    .select("cluster", F.least("own_block", "other").alias("first"), F.greatest("own_block", "other").alias("second"),
+                            "own_block", "class_id", "copies", "up", "shingles"))
+            links = (sets.groupBy("cluster", "first", "second")
+                     .applyInArrow(compare_block(percent), "class_id long, root long, links long").checkpoint())
+            compared = links if compared is None else compared.union(links)
+
+        joined = components(compared.select(F.col("class_id").alias("a"), F.col("root").alias("b")))
     roots = joined.join(classes, F.col("node") == F.col("class_id")).groupBy(F.col("root").alias("top")).agg(F.min("first_key").alias("least_key"))
     labels = joined.join(roots, F.col("root") == F.col("top")).select(F.col("node").alias("labelled"), "least_key")
     degrees = compared.groupBy(F.col("class_id").alias("counted")).agg(F.sum("links").alias("links"))

@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 from tablewright.llm import ngram_join
 
@@ -55,3 +56,18 @@ def test_other_shingles_and_thresholds(spark):
     frame = spark.createDataFrame(docs, "doc_id long, text string")
     got = ngram_join.similar_documents(frame, shingle_words=5, percent=80)
     assert sorted((tuple(r) for r in got.collect()), key=str) == by_hand(docs, 80, 5)
+
+
+def test_shuffle_files_go_with_the_step_that_needed_them(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {name for name in re.findall(r"shuffle_\d+", files)}
+
+    before = shuffled()
+    found = ngram_join.similar_documents(spark.createDataFrame(enumerate(made_up_corpus(5, 60)), "doc_id long, text string"))
+    for _ in range(50):
+        if not shuffled() - before:
+            break
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert found.count() == found.count() == 60
