@@ -32,6 +32,13 @@ def user_roles(assignments: DataFrame) -> DataFrame:
     return assignments.select("user_id", "role").distinct()
 
 
+def alike_accounts(accounts: DataFrame, assignments: DataFrame) -> DataFrame:
+    """(user_id, like) for active accounts with roles; ``like`` is the smallest account that has exactly the same roles."""
+    held = (user_roles(assignments).join(active_accounts(accounts), "user_id", "left_semi")
+            .groupBy("user_id").agg(F.array_sort(F.collect_list("role")).alias("roles")))
+    return held.join(held.groupBy("roles").agg(F.min("user_id").alias("like")), "roles").select("user_id", "like")
+
+
 def role_grants(grants: DataFrame) -> DataFrame:
     """Distinct (role, action, resource) grants."""
     return grants.select("role", "action", "resource").distinct()

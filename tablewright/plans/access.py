@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators import access as acl
-from tablewright.operators.joins import hot_keys
+from tablewright.operators.joins import hot_keys, join_spread
 from tablewright.sources.tables import read_table
 
 
@@ -59,9 +59,13 @@ def dag_permissions_by_user(spark: SparkSession, source: str) -> DataFrame:
 
     Class grants on ``DAGs`` cover every pipeline seen in the run log, so
     those rows are the product of such users with all pipelines; grants on a
-    single ``DAG:<id>`` add only that pipeline.
+    single ``DAG:<id>`` add only that pipeline.  Rights are worked out for one
+    account of each set of roles, and then given to all accounts that are like it.
     """
-    perms = acl.effective_permissions(*_tables(spark, source)).where(
+    accounts, assignments, grants = _tables(spark, source)
+    alike = acl.alike_accounts(accounts, assignments)
+    examples = assignments.join(alike.where("user_id = like").select("user_id"), "user_id", "left_semi")
+    perms = acl.effective_permissions(accounts, examples, grants).where(
         F.col("action").isin(*acl.PIPELINE_ACTIONS))
     pipelines = read_table(spark, source, "task_runs").select("dag_id").distinct()
     class_flags = (perms.where(F.col("resource") == acl.PIPELINE_CLASS)
@@ -73,7 +77,8 @@ def dag_permissions_by_user(spark: SparkSession, source: str) -> DataFrame:
               .groupBy("user_id", "dag_id").agg(*acl.pipeline_action_flags(perms)))
     names = list(acl.PIPELINE_ACTIONS.values())
     both = class_rows.select("user_id", "dag_id", *names).unionByName(single)
-    return both.groupBy("user_id", "dag_id").agg(*[F.bool_or(n).alias(n) for n in names])
+    rights = both.groupBy(F.col("user_id").alias("like"), "dag_id").agg(*[F.bool_or(n).alias(n) for n in names])
+    return join_spread(alike, rights, "like", hot_keys(alike, "like")).select("user_id", "dag_id", *names)
 
 
 def role_membership(spark: SparkSession, source: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """SLA, retries, worker occupancy and permissions on rows built here."""
 
+from tablewright.operators import access as acl
 from tablewright.plans import access, runlog
+from tablewright.sources.tables import read_table
 from tests.builders import at, attempt, ts, write_tables
 
 
@@ -97,3 +99,17 @@ def test_access_rules(spark):
     assert [r["user_id"] for r in access.accounts_without_roles(spark, folder).collect()] == [4]
     assert [tuple(r) for r in access.orphan_role_assignments(spark, folder).collect()] == [(9, "Admin")]
     assert [r["request_id"] for r in access.inactive_account_requests(spark, folder).collect()] == [4]
+
+
+def test_accounts_with_the_same_roles_are_examined_once(spark):
+    folder = write_tables(spark, {
+        "accounts": [(u, f"u{u}", "n", None, None, None, u != 5 or None, ts("2026-01-05 00:00:00"), 1) for u in range(1, 7)],
+        "user_roles": [(1, "a"), (2, "a"), (2, "b"), (3, "b"), (3, "a"), (3, "a"), (4, "a"), (5, "b"), (9, "a")],
+        "role_grants": [("a", "can read", "DAGs"), ("b", "can edit", "DAG:x"), ("b", "can edit", "DAG:gone")],
+        "task_runs": [attempt(1, dag="x"), attempt(2, dag="y")]})
+    accounts, assignments = (read_table(spark, folder, t) for t in ("accounts", "user_roles"))
+    alike = acl.alike_accounts(accounts, assignments).collect()
+    assert sorted(map(tuple, alike)) == [(1, 1), (2, 2), (3, 2), (4, 1), (5, 5)]
+    got = sorted((r.user_id, r.dag_id, r.can_read, r.can_edit) for r in access.dag_permissions_by_user(spark, folder).collect())
+    assert got == [(1, "x", True, False), (1, "y", True, False), (2, "x", True, True), (2, "y", True, False),
+                   (3, "x", True, True), (3, "y", True, False), (4, "x", True, False), (4, "y", True, False), (5, "x", False, True)]
