@@ -30,6 +30,14 @@ START = "consumer string, block long, finished boolean, rounds long, pending arr
 ROUNDS = "consumer string, round long, opened_event_id long, fired_event_id long"
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` dealt by ``keys`` to as many tasks as shuffles have partitions.
+
+    A group costs time even if it is tiny, so groups must not be gathered in the few tasks that would hold their bytes.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def required_datasets(subscriptions: DataFrame) -> DataFrame:
     """Distinct (consumer, dataset)."""
     return subscriptions.select("consumer", "dataset").distinct()
@@ -115,13 +123,15 @@ def block_starts(relevant: DataFrame, before: DataFrame) -> DataFrame:
 
     ``before`` has the finished states of the events before these.
     """
-    summaries = relevant.groupBy("consumer", "block").applyInPandas(summarise, SUMMARY)
-    return summaries.groupBy("consumer").cogroup(before.groupBy("consumer")).applyInPandas(chain, START)
+    summaries = spread(relevant, "consumer", "block").groupBy("consumer", "block").applyInPandas(summarise, SUMMARY)
+    return (spread(summaries, "consumer").groupBy("consumer").cogroup(spread(before, "consumer").groupBy("consumer"))
+            .applyInPandas(chain, START))
 
 
 def rounds_of_blocks(relevant: DataFrame, starts: DataFrame) -> DataFrame:
     """(consumer, round, opened_event_id, fired_event_id) for every firing."""
-    return (relevant.groupBy("consumer", "block").cogroup(starts.where("NOT finished").groupBy("consumer", "block"))
+    keys = ["consumer", "block"]
+    return (spread(relevant, *keys).groupBy(*keys).cogroup(spread(starts.where("NOT finished"), *keys).groupBy(*keys))
             .applyInPandas(firings, ROUNDS))
 
 

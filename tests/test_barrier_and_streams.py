@@ -4,6 +4,7 @@ import random
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.operators import barrier as replay
 from tablewright.operators.barrier import barrier_rounds
@@ -113,3 +114,10 @@ def test_stream_sla_misses_equal_the_batch_report(spark, request, name):
     keys = ["dag_id", "task_id", "run_id"]
     got = sorted(tuple(r) for r in sla.sla_misses_stream(spark, source).select(*keys).collect())
     assert got == sorted(tuple(r) for r in runlog.sla_misses(spark, source).select(*keys).collect())
+
+
+def test_many_small_consumers_are_replayed_by_several_tasks(spark):
+    folder = write_tables(spark, {"dataset_events": [event(1, "A")], "subscriptions": [(f"c{i}", "A") for i in range(40)]})
+    events, subscriptions = (spark.read.parquet(table_path(folder, t)) for t in ("dataset_events", "subscriptions"))
+    rounds = barrier_rounds(events, subscriptions)["rounds"]
+    assert rounds.select("consumer", F.spark_partition_id().alias("task")).select("task").distinct().count() > 1
