@@ -121,3 +121,10 @@ def test_many_small_consumers_are_replayed_by_several_tasks(spark):
     events, subscriptions = (spark.read.parquet(table_path(folder, t)) for t in ("dataset_events", "subscriptions"))
     rounds = barrier_rounds(events, subscriptions)["rounds"]
     assert rounds.select("consumer", F.spark_partition_id().alias("task")).select("task").distinct().count() > 1
+
+
+def test_states_of_a_stream_are_worked_out_by_several_tasks(spark, tmp_path):
+    folder = write_tables(spark, {"dataset_events": [event(1, "A")], "subscriptions": [(f"c{i}", "A") for i in range(40)]})
+    events, subscriptions = (spark.read.parquet(table_path(folder, t)) for t in ("dataset_events", "subscriptions"))
+    barrier.advance(events, subscriptions, f"{tmp_path}/state", f"{tmp_path}/sink", 0)
+    assert len(list((tmp_path / "state" / "0").glob("*.parquet"))) > 1
