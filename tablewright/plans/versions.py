@@ -40,14 +40,28 @@ def spread_over_versions(df: DataFrame, first_version, versions: list[int]) -> D
     return df.withColumn("version", F.explode(F.filter(listed, lambda v: v >= first_version)))
 
 
+def write_snapshots(feed: DataFrame, versions: list[int], root: str) -> None:
+    """Write each of ``versions`` of a feed, its rows of all batches up to then, to a folder of its own.
+
+    Every version takes its rows from the feed, so no copies of them are sorted by version.
+    """
+    at_once(lambda version: versioned.write_version(feed.where(F.col("batch") <= version), root, version), versions)
+
+
 def publish(df: DataFrame, versions: list[int], root: str, mirror: str | None, dataset: str,
             events_root: str, producer: str) -> None:
     """Write ``versions`` of ``df``, mirror just those, and record one event for each and location."""
-    spark = df.sparkSession
     versioned.write_versions(df, root)
+    mirror_and_announce(df.drop("version"), versions, root, mirror, dataset, events_root, producer)
+
+
+def mirror_and_announce(like: DataFrame, versions: list[int], root: str, mirror: str | None, dataset: str,
+                        events_root: str, producer: str) -> None:
+    """Copy written ``versions``, which have the columns of ``like``, to ``mirror``, and record one event for each and location."""
+    spark = like.sparkSession
     if mirror:
-        written = versioned.read_versions(spark, root, df.drop("version").schema)
-        versioned.write_versions(written.where(F.col("version").isin(versions)), mirror)
+        at_once(lambda version: versioned.write_version(versioned.read_version(spark, root, like.schema, version), mirror, version),
+                versions)
     roots = [root, mirror] if mirror else [root]
     versioned.append_events(versioned.version_events(spark, versions, dataset, roots, producer), events_root)
 
@@ -64,9 +78,10 @@ def versioned_purchase_publish(spark: SparkSession, source: str, out: str | None
     mirror = mirror or f"{out}/mirror"
     feed = read_table(spark, source, "purchase_feed")
     versions = feed_versions(feed)
-    snapshots = spread_over_versions(clean_purchase_rows(spark, source), F.col("batch"), versions)
-    publish(snapshots, versions, f"{out}/snapshots", mirror, PURCHASES_DATASET, f"{out}/dataset_events",
-            "versioned_purchase_publish")
+    rows = clean_purchase_rows(spark, source)
+    write_snapshots(rows, versions, f"{out}/snapshots")
+    mirror_and_announce(rows, versions, f"{out}/snapshots", mirror, PURCHASES_DATASET, f"{out}/dataset_events",
+                        "versioned_purchase_publish")
     back = versioned.read_versions(spark, f"{out}/snapshots", SCHEMAS["purchase_feed"])
     return back.select("version", *SCHEMAS["purchase_feed"].fieldNames())
 

@@ -40,6 +40,11 @@ def write_versions(df: DataFrame, root: str, version_col: str = "version",
         writer.parquet(root)
 
 
+def write_version(df: DataFrame, root: str, version: int, version_col: str = "version") -> None:
+    """Replace the folder of one version by ``df``, which lacks the version column; rows are not sorted or moved."""
+    df.write.mode("overwrite").option("compression", "zstd").parquet(f"{root}/{version_col}={version}")
+
+
 def read_versions(spark: SparkSession, root: str, schema: StructType,
                   version_col: str = "version", fmt: str = "parquet") -> DataFrame:
     """All published versions of a snapshot root, with the version column."""

@@ -36,3 +36,10 @@ def test_a_version_reads_only_its_own_folders(spark, tmp_path):
     assert {re.search(r"batch=(\d)", f).group(1) for f in second.select("_metadata.file_path").distinct().toPandas().file_path} == {"1", "2"}
     assert "PartitionFilters: [isnotnull(batch" in second._jdf.queryExecution().toString()
     assert versions.versioned_join_publish(spark, folder).groupBy("version").count().orderBy("version").collect() == [(1, 1), (2, 4), (3, 9)]
+
+
+def test_snapshots_are_written_without_copies_to_sort(spark, tmp_path):
+    folder = write_tables(spark, {"purchase_feed": [purchase(i, 1, batch=b) for i, b in enumerate((3, 1, 2, 1))]})
+    versions.write_snapshots(spark.read.parquet(f"{folder}/purchase_feed.parquet"), [1, 2, 3], str(tmp_path))
+    kept = [[r.id for r in versioned.read_version(spark, str(tmp_path), SCHEMAS["purchase_feed"], v).collect()] for v in (1, 2, 3)]
+    assert kept == [[1, 3], [1, 2, 3], [0, 1, 2, 3]]
