@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.plans.versions import at_once, feed_versions, spread_over_versions
+from tablewright.plans.versions import at_once, feed_versions, write_snapshots
 from tablewright.session import run_folder
 from tablewright.sources import versioned
 from tablewright.sources.tables import SCHEMAS, read_table
@@ -30,11 +30,12 @@ def erase_rows(spark: SparkSession, root: str, schema: StructType, which: Column
     published = versioned.read_versions(spark, root, schema)
     removed = rows_by_version(published, which)
     if removed:
-        staying = published.where(F.col("version").isin(list(removed)) & ~F.coalesce(which, F.lit(False)))
-        versioned.write_versions(staying, work)
+        stays = ~F.coalesce(which, F.lit(False))
+        at_once(lambda version: versioned.write_version(
+            versioned.read_version(spark, root, schema, version).where(stays), work, version), list(removed))
         # A version can lose all its rows, so each folder is replaced by itself rather than by partitions that have rows.
-        at_once(lambda version: versioned.read_version(spark, work, schema, version)
-                .write.mode("overwrite").parquet(f"{root}/version={version}"), list(removed))
+        at_once(lambda version: versioned.write_version(
+            versioned.read_version(spark, work, schema, version), root, version), list(removed))
     return removed
 
 
@@ -47,7 +48,7 @@ def erase_customers(spark: SparkSession, source: str, people: tuple[int, ...] =
         versions = feed_versions(feed)
         if not versions:
             continue
-        versioned.write_versions(spread_over_versions(feed, F.col("batch"), versions), root)
+        write_snapshots(feed, versions, root)
         removed = erase_rows(spark, root, SCHEMAS[name], F.col(person).isin(*people), f"{out}/staying/{name}")
         left = rows_by_version(versioned.read_versions(spark, root, SCHEMAS[name]))
         report += [(name, version, removed.get(version, 0), left.get(version, 0)) for version in versions]

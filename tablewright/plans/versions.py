@@ -34,12 +34,6 @@ def feed_versions(feed: DataFrame) -> list[int]:
     return sorted(r["batch"] for r in feed.select("batch").distinct().collect())
 
 
-def spread_over_versions(df: DataFrame, first_version, versions: list[int]) -> DataFrame:
-    """One copy of each row for every version >= ``first_version``, tagged ``version``."""
-    listed = F.array(*[F.lit(v).cast("long") for v in versions])
-    return df.withColumn("version", F.explode(F.filter(listed, lambda v: v >= first_version)))
-
-
 def write_snapshots(feed: DataFrame, versions: list[int], root: str) -> None:
     """Write each of ``versions`` of a feed, its rows of all batches up to then, to a folder of its own.
 
