@@ -18,6 +18,8 @@ from tablewright.plans.sqltext import PURCHASES_COMPLETE
 # From this many different products on, a buyer counts as a large one.
 LARGE_BUYER = 500
 PARTNERS = 5
+# Counts of large buyers that two teams share are sent to every task up to so many.
+MOST_SENT = 200_000
 
 
 def first_by(rows: DataFrame, keys: list[str], order: list, most: int) -> DataFrame:
@@ -53,15 +55,21 @@ def most_bought_together(bought: DataFrame, partners: int = PARTNERS, large: int
     overlaps = (members.join(members.withColumnRenamed("team", "other_team"), "buyer")
                 .groupBy("team", "other_team").agg(F.count("*").alias("both")).checkpoint())
 
-    # Baskets are small but their pairs are many, so they are dealt to a set number of tasks, not to as few as hold them.
+    # Pairs are far more than purchases, so they are never exchanged.  Products are dealt to shelves instead, and each
+    # shelf, which is one task, gets the whole baskets that hold any of its products.
     tasks = int(bought.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    baskets = (bought.join(large_buyers, "buyer", "left_anti").join(products, "product").repartition(tasks, "buyer")
-               .groupBy("buyer").agg(F.collect_list(F.struct("id", "team")).alias("basket")))
-    pairs = (baskets.select(F.explode("basket").alias("own"), "basket").select("own", F.explode("basket").alias("partner"))
-             .select("own.id", "own.team", F.col("partner.id").alias("other"), F.col("partner.team").alias("other_team"))
-             .where("id != other").groupBy("id", "team", "other", "other_team").agg(F.count("*").alias("shared")))
-    by_small = (pairs.join(overlaps, ["team", "other_team"], "left")
-                .select("id", "other", (F.col("shared") + F.coalesce("both", F.lit(0))).alias("common")))
+    item, shelf = F.struct("id", "team"), F.pmod(F.xxhash64("id"), F.lit(tasks)).cast("int").alias("shelf")
+    held = bought.join(large_buyers, "buyer", "left_anti").join(products, "product").select("buyer", "id", "team", shelf)
+    baskets = (held.repartition(tasks, "buyer").groupBy("buyer", "shelf").agg(F.collect_list(item).alias("own"))
+               .groupBy("buyer").agg(F.collect_list(F.struct("shelf", "own")).alias("parts"))
+               .select(F.flatten("parts.own").alias("basket"), F.inline("parts")))
+    pairs = (baskets.repartitionById(tasks, F.col("shelf")).select("shelf", F.explode("own").alias("own"), "basket")
+             .select("shelf", "own", F.explode("basket").alias("partner"))
+             .select("shelf", "own.id", "own.team", F.col("partner.id").alias("other"), F.col("partner.team").alias("other_team"))
+             .where("id != other").groupBy("shelf", "id", "team", "other", "other_team").agg(F.count("*").alias("shared")))
+    both = F.broadcast(overlaps) if overlaps.count() <= MOST_SENT else overlaps
+    by_small = (pairs.join(both, ["team", "other_team"], "left")
+                .select("shelf", "id", "other", (F.col("shared") + F.coalesce("both", F.lit(0))).alias("common")))
 
     # The best of a team by large buyers alone: one more than needed, as a product is not its own partner.
     # A product left out here can only be among the best through small buyers, and then it is in the other list.
@@ -69,7 +77,7 @@ def most_bought_together(bought: DataFrame, partners: int = PARTNERS, large: int
     leading = first_by(overlaps.withColumnRenamed("both", "common").join(leading, "other_team"), ["team"], best_first, partners + 1)
     by_large = products.select("id", "team").join(leading, "team").where("id != other").select("id", "other", "common")
 
-    best = first_by(by_small, ["id"], best_first, partners).drop("rank").unionByName(by_large)
+    best = first_by(by_small, ["shelf", "id"], best_first, partners).drop("rank", "shelf").unionByName(by_large)
     best = first_by(best.groupBy("id", "other").agg(F.max("common").alias("common")), ["id"], best_first, partners)
     names = products.select("id", "product")
     return (best.join(names, "id").join(names.toDF("other", "other_product"), "other")

@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import re
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
@@ -95,3 +96,9 @@ def test_forecast_ignores_what_was_logged_later(spark):
     by_task = {(r.task_id, r.run_id): r for r in results[0]}
     assert len(by_task) == 3 and not any(r.missed for r in results[0])
     assert by_task["t", "b"].miss_probability > by_task["never seen", "b"].miss_probability > 0.5
+
+
+def test_pairs_of_products_are_counted_where_they_are_listed(spark):
+    rows = spark.createDataFrame([(b, f"p{p}") for b in range(9) for p in range(b)], "buyer long, product string")
+    plan = baskets.most_bought_together(rows)._jdf.queryExecution().toString()
+    assert "shufflepartitionidpassthrough" in plan and not re.search(r"hashpartitioning\(id#\d+, team#", plan)
