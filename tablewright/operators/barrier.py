@@ -11,13 +11,20 @@ side.  Whatever is pending when a block begins, the round is completed by the
 first event of some dataset in the block, and all that follows depends on that
 event alone.  So a block is summed up by one row for each of its datasets, these
 rows are chained in order, and then each block is replayed from its true start.
+
+Most consumers have few events in a block, so there are about as many blocks as
+events.  A task therefore reads its blocks one after another from sorted rows,
+and no block costs a call of its own.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,12 +35,15 @@ SUMMARY = ("consumer string, block long, needed long, dataset string, first_even
            "opened long")
 START = "consumer string, block long, finished boolean, rounds long, pending array<string>, opened long"
 ROUNDS = "consumer string, round long, opened_event_id long, fired_event_id long"
+ARROW_TYPES = {"string": pa.string(), "long": pa.int64(), "boolean": pa.bool_(), "array<string>": pa.list_(pa.string())}
+# Rows that a task returns at a time.
+BATCH_ROWS = 10_000
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """``rows`` dealt by ``keys`` to as many tasks as shuffles have partitions.
 
-    A group costs time even if it is tiny, so groups must not be gathered in the few tasks that would hold their bytes.
+    Replaying takes time even where rows are small, so they must not be gathered in the few tasks that would hold their bytes.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
@@ -63,59 +73,65 @@ def replay(events: list[tuple[int, str]], needed: int, pending: set[str], opened
     return fired, pending, opened if pending else None
 
 
-def in_order(frame: pd.DataFrame) -> list[tuple[int, str]]:
-    frame = frame.sort_values("event_id", kind="stable")
-    return list(zip(frame["event_id"].tolist(), frame["dataset"].tolist()))
+def map_runs(rows: DataFrame, keys: list[str], order: str, each: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+    """What ``each`` returns for the rows of every value of ``keys``, which it gets as tuples by ascending ``order``, null first."""
+    places = [rows.columns.index(key) for key in keys]
+    names, kinds = zip(*(column.split() for column in schema.split(", ")))
+    types = [ARROW_TYPES[kind] for kind in kinds]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        every = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        found = (row for _, own in groupby(every, itemgetter(*places)) for row in each(own))
+        while some := list(islice(found, BATCH_ROWS)):
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*some), types)], names=names)
+
+    return spread(rows, *keys).sortWithinPartitions(*keys, order).mapInArrow(run, schema)
 
 
-def summarise(frame: pd.DataFrame) -> pd.DataFrame:
+def summarise(rows: Iterator[tuple]) -> Iterator[tuple]:
     """For the first event of each dataset in a block, what follows in the block if a round is completed there."""
-    events, consumer, block, needed = in_order(frame), frame["consumer"].iloc[0], frame["block"].iloc[0], int(frame["needed"].iloc[0])
+    rows = list(rows)
+    consumer, needed, _, _, block = rows[0]
+    events = [(event, dataset) for _, _, event, dataset, _ in rows]
     firsts: dict[str, int] = {}
     for place, (_, dataset) in enumerate(events):
         firsts.setdefault(dataset, place)
-    out = []
     for dataset, place in firsts.items():
         fired, pending, opened = replay(events[place + 1:], needed, set(), None)
-        out.append((consumer, block, needed, dataset, events[place][0], len(fired), sorted(pending), opened))
-    return pd.DataFrame(out, columns=[c.split()[0] for c in SUMMARY.split(", ")]).astype({"opened": "Int64"})
+        yield consumer, block, needed, dataset, events[place][0], len(fired), sorted(pending), opened
 
 
-def chain(frame: pd.DataFrame, before: pd.DataFrame) -> pd.DataFrame:
+def chain(rows: Iterator[tuple]) -> Iterator[tuple]:
     """The state in which each block of one consumer begins, and at last the state after all of them.
 
-    ``before`` holds the state at first, if there is any.
+    A row without a block holds the state at first, if there is any.
     """
-    out, rounds, pending, opened, block = [], 0, set(), None, -1
-    if len(before):
-        begin = before.iloc[0]
-        rounds, pending = int(begin["rounds"]), set(begin["pending"])
-        opened = None if pd.isna(begin["opened"]) else int(begin["opened"])
-    consumer = (frame if len(frame) else before)["consumer"].iloc[0]
-    needed = int(frame["needed"].iloc[0]) if len(frame) else 0
-    for block, own in frame.groupby("block", sort=True):
-        out.append((consumer, block, False, rounds, sorted(pending), opened))
-        opened = opened if pending else int(own["first_event"].min())
-        missing = own[~own["dataset"].isin(pending)]
+    rounds, pending, opened, last = 0, set(), None, -1
+    for (consumer, block), own in groupby(rows, itemgetter(0, 1)):
+        own = [row[2:] for row in own]
+        if block is None:
+            _, _, _, rounds, pending, opened = own[0]
+            pending = set(pending)
+            continue
+        yield consumer, block, False, rounds, sorted(pending), opened
+        last, needed = block, own[0][0]
+        opened = opened if pending else min(first for _, _, first, *_ in own)
+        missing = [row for row in own if row[1] not in pending]
         if len(pending) + len(missing) < needed:
-            pending |= set(missing["dataset"])
+            pending |= {dataset for _, dataset, *_ in missing}
         else:
-            after = missing.loc[missing["first_event"].idxmax()]
-            rounds += 1 + int(after["fired"])
-            pending, opened = set(after["pending"]), None if pd.isna(after["opened"]) else int(after["opened"])
-    out.append((consumer, block + 1, True, rounds, sorted(pending), opened))
-    return pd.DataFrame(out, columns=[c.split()[0] for c in START.split(", ")]).astype({"opened": "Int64"})
+            _, _, _, fired, after, opened = max(missing, key=itemgetter(2))
+            rounds, pending = rounds + 1 + fired, set(after)
+    yield consumer, last + 1, True, rounds, sorted(pending), opened
 
 
-def firings(events: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
-    """The rounds that are completed in one block, which begins as ``start`` says."""
-    out = []
-    if len(events):
-        begin = start.iloc[0]
-        fired, _, _ = replay(in_order(events), int(events["needed"].iloc[0]), set(begin["pending"]),
-                             None if pd.isna(begin["opened"]) else int(begin["opened"]))
-        out = [(begin["consumer"], int(begin["rounds"]) + i + 1, *ids) for i, ids in enumerate(fired)]
-    return pd.DataFrame(out, columns=[c.split()[0] for c in ROUNDS.split(", ")])
+def firings(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """The rounds that are completed in one block, whose first row is the state in which it begins."""
+    consumer, _, _, _, _, rounds, pending, opened = next(rows)
+    events = list(rows)
+    fired, _, _ = replay([(event, dataset) for _, _, event, dataset, *_ in events], events[0][1], set(pending), opened)
+    for number, (opened, event) in enumerate(fired, rounds + 1):
+        yield consumer, number, opened, event
 
 
 def block_starts(relevant: DataFrame, before: DataFrame) -> DataFrame:
@@ -123,16 +139,15 @@ def block_starts(relevant: DataFrame, before: DataFrame) -> DataFrame:
 
     ``before`` has the finished states of the events before these.
     """
-    summaries = spread(relevant, "consumer", "block").groupBy("consumer", "block").applyInPandas(summarise, SUMMARY)
-    return (spread(summaries, "consumer").groupBy("consumer").cogroup(spread(before, "consumer").groupBy("consumer"))
-            .applyInPandas(chain, START))
+    summaries = map_runs(relevant, ["consumer", "block"], "event_id", summarise, SUMMARY)
+    known = before.select("consumer", F.col("rounds").alias("fired"), "pending", "opened")
+    return map_runs(summaries.unionByName(known, allowMissingColumns=True), ["consumer"], "block", chain, START)
 
 
 def rounds_of_blocks(relevant: DataFrame, starts: DataFrame) -> DataFrame:
     """(consumer, round, opened_event_id, fired_event_id) for every firing."""
-    keys = ["consumer", "block"]
-    return (spread(relevant, *keys).groupBy(*keys).cogroup(spread(starts.where("NOT finished"), *keys).groupBy(*keys))
-            .applyInPandas(firings, ROUNDS))
+    begun = starts.where("NOT finished").drop("finished")
+    return map_runs(relevant.unionByName(begun, allowMissingColumns=True), ["consumer", "block"], "event_id", firings, ROUNDS)
 
 
 def barrier_rounds(events: DataFrame, subscriptions: DataFrame) -> dict[str, DataFrame]:

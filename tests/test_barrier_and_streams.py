@@ -128,3 +128,12 @@ def test_states_of_a_stream_are_worked_out_by_several_tasks(spark, tmp_path):
     events, subscriptions = (spark.read.parquet(table_path(folder, t)) for t in ("dataset_events", "subscriptions"))
     barrier.advance(events, subscriptions, f"{tmp_path}/state", f"{tmp_path}/sink", 0)
     assert len(list((tmp_path / "state" / "0").glob("*.parquet"))) > 1
+
+
+def test_many_small_blocks_are_replayed_without_a_call_for_each(spark, monkeypatch):
+    monkeypatch.setattr(replay, "BLOCK_EVENTS", 2)
+    events = [event(i + 1, "AB"[i % 2]) for i in range(12)]
+    folder = write_tables(spark, {"dataset_events": events, "subscriptions": [(f"c{i}", d) for i in range(200) for d in "AB"]})
+    rounds = barrier_rounds(*[spark.read.parquet(table_path(folder, t)) for t in ("dataset_events", "subscriptions")])["rounds"]
+    assert sorted(map(tuple, rounds.collect())) == sorted((f"c{i}", r, 2 * r - 1, 2 * r) for i in range(200) for r in range(1, 7))
+    assert "FlatMap" not in rounds._jdf.queryExecution().toString()  # a function called for each group
